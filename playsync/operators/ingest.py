@@ -15,8 +15,10 @@ from playsync.functions.ids import parse_provider_id
 from playsync.operators.joins import lookup_join
 from playsync.sources.pages import page_items, page_summary, read_item_pages
 
-# The zero time, the instant used for an absent play date in delta scans.
-_ZERO_INSTANT = F.timestamp_seconds(F.lit(ZERO_TIME_SECONDS))
+
+def _zero_instant() -> Column:
+    """The zero time, the instant used for an absent play date in delta scans."""
+    return F.timestamp_seconds(F.lit(ZERO_TIME_SECONDS))
 
 
 def scan_outcomes(scan_log: DataFrame, pages: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def _stop_pages(pages: DataFrame) -> DataFrame:
     return (page_summary(pages)
             .filter(F.col("reason").isNull() & (F.col("n_items") > 0))
             .select("scan_id", "start_index",
-                    F.coalesce(played_instant("last_played"), _ZERO_INSTANT).alias("last_instant")))
+                    F.coalesce(played_instant("last_played"), _zero_instant()).alias("last_instant")))
 
 
 def delta_scan_plan(scan_log: DataFrame, pages: DataFrame) -> DataFrame:
@@ -79,12 +81,12 @@ def delta_scan_items(scan_log: DataFrame, pages: DataFrame) -> DataFrame:
     items = (page_items(pages)
              .select("scan_id", "server", "item_type", "start_index", "pos", "item_id", "last_played")
              .dropDuplicates(["scan_id", "start_index", "pos"]))
-    d = F.coalesce(played_instant("last_played"), _ZERO_INSTANT)
+    d = F.coalesce(played_instant("last_played"), _zero_instant())
     kept = lookup_join(items, plan, ["scan_id"], "inner").filter(_kept_by_delta_rule(d))
     return kept.select(
         "scan_id", "server", "item_type", "start_index", "pos",
         F.col("item_id").alias("local_id"),
-        F.when(d != _ZERO_INSTANT, d).alias("played_at"))
+        F.when(d != _zero_instant(), d).alias("played_at"))
 
 
 def _normalised(item_type: Column) -> list[Column]:
@@ -134,30 +136,40 @@ INGEST_COLUMNS = ["scan_id", "server", "item_type", "local_id", "name", "series_
 
 
 def ingest_catalog_pages(pages: DataFrame, scan_log: DataFrame) -> DataFrame:
+    """Normalised item rows of every good scan, one per (scan_id, local_id)."""
+    return ingest_rows(pages, scan_log).select(*INGEST_COLUMNS)
+
+
+def ingest_rows(pages: DataFrame, scan_log: DataFrame) -> DataFrame:
     """Normalised item rows of every good scan, one per (scan_id, local_id).
 
+    Besides the item columns, each row carries its scan's account_id,
+    started_at, started_sec and is_full.
+
     Delta scans keep only what the early-stop rule keeps.  An item listed
     twice in a scan (for example repeated at the start of the next page)
     takes its last occurrence.  Repeated pages are identical, so the single
     aggregation on (scan_id, local_id) also removes them.
     """
-    outcomes = scan_outcomes(scan_log, pages).filter("good").select("scan_id", "is_full")
-    deltas = delta_scan_plan(scan_log, pages)
-    scans = outcomes.join(deltas, "scan_id", "left")
+    scan_cols = ["server", "item_type", "account_id", "started_at", "started_sec", "is_full"]
+    good = (scan_outcomes(scan_log, pages).filter("good")
+            .select("scan_id", *scan_cols))
+    scans = good.join(delta_scan_plan(scan_log, pages), "scan_id", "left")
     items = lookup_join(page_items(pages).drop("server", "item_type", "account_id"),
                         scans, ["scan_id"], "inner")
-    d = F.coalesce(played_instant("last_played"), _ZERO_INSTANT)
+    d = F.coalesce(played_instant("last_played"), _zero_instant())
     items = items.filter(F.col("is_full") | _kept_by_delta_rule(d))
     payload = ["item_name", "series_name", "season_name", "runtime_ticks", "imdb", "tmdb", "tvdb",
                "last_played", "position_ticks", "played_percentage", "is_favorite"]
+    # Scan columns depend on scan_id only; grouping by them costs nothing and
+    # saves a second join back to the scans.
     last = (items.withColumn("local_id", F.coalesce(F.col("item_id"), F.lit("")))
-            .groupBy("scan_id", "local_id")
+            .groupBy("scan_id", "local_id", *scan_cols)
             .agg(F.max(F.struct("start_index", "pos", *payload)).alias("r")))
-    flat = last.select("scan_id", "local_id", *[F.col("r")[c].alias(c) for c in payload])
-    scan_cols = scan_log.select("scan_id", "server", "item_type")
-    flat = lookup_join(flat, scan_cols, ["scan_id"], "inner", salt_cols=["scan_id", "local_id"])
+    flat = last.select("scan_id", "local_id", *scan_cols, *[F.col("r")[c].alias(c) for c in payload])
     return flat.select("scan_id", "server", "item_type", "local_id",
-                       *_normalised(F.col("item_type")))
+                       *_normalised(F.col("item_type")),
+                       "account_id", "started_at", "started_sec", "is_full")
 
 
 def parse_provider_ids(pages: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
@@ -43,12 +43,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
+        # No folder named: use one below the warehouse, which a cluster keeps
+        # on shared storage, and make it the context's checkpoint folder.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_playsync_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the context's checkpoint folder at ``spark.checkpoint.dir``."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """Point the context's checkpoint folder at ``spark.checkpoint.dir``.
+
+    ``fallback`` is used only when the cluster names no folder at all (as in
+    a local test session).
+    """
+    if fallback and not spark.conf.get("spark.checkpoint.dir", None) \
+            and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(fallback)
     root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
@@ -58,3 +68,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def ship_code_by_value() -> None:
+    """Send this package's Python functions to executors inside the task.
+
+    Functions given to ``applyInPandas`` or ``mapInPandas`` are pickled by
+    value, so executors need no installed copy of the package.
+    """
+    from pyspark import cloudpickle
+
+    import playsync
+    cloudpickle.register_pickle_by_value(playsync)
