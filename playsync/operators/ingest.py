@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playsync.functions.dates import ZERO_TIME_SECONDS, played_epoch, played_instant
 from playsync.functions.ids import parse_provider_id
 from playsync.operators.joins import lookup_join
-from playsync.sources.pages import page_items, page_summary, read_item_pages
+from playsync.sources.pages import landed, page_items, read_item_pages
 
 
 def _zero_instant() -> Column:
@@ -27,7 +27,7 @@ def scan_outcomes(scan_log: DataFrame, pages: DataFrame) -> DataFrame:
     Columns: the scan_log columns, started_sec (started_at in epoch seconds,
     floored), pages, rejected_pages, good.
     """
-    per_scan = (page_summary(pages).groupBy("scan_id")
+    per_scan = (landed(pages).summary.groupBy("scan_id")
                 .agg(F.count(F.lit(1)).alias("pages"),
                      F.count_if(F.col("reason").isNotNull()).alias("rejected_pages")))
     return (scan_log.join(per_scan, "scan_id", "left")
@@ -42,7 +42,7 @@ def _stop_pages(pages: DataFrame) -> DataFrame:
 
     Returns scan_id and last_instant per page, for the delta stop rule.
     """
-    return (page_summary(pages)
+    return (landed(pages).summary
             .filter(F.col("reason").isNull() & (F.col("n_items") > 0))
             .select("scan_id", "start_index",
                     F.coalesce(played_instant("last_played"), _zero_instant()).alias("last_instant")))
@@ -199,7 +199,7 @@ def scan_completeness(scan_log: DataFrame, pages: DataFrame) -> DataFrame:
     reach the total; the last holds fewer than page_size items or reaches
     its TotalRecordCount; and nothing follows it.
     """
-    summary = page_summary(pages)
+    summary = landed(pages).summary
     full = scan_log.filter("is_full").select("scan_id", "server", "item_type",
                                              F.col("page_size").alias("scan_page_size"))
     s = summary.select("scan_id", "start_index", "reason", "n_items", "total")

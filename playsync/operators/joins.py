@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playsync.session import ensure_checkpoint_dir
+
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 DEFAULT_SALT_BUCKETS = 64
 _SALT = "_lookup_salt"
@@ -32,6 +34,10 @@ def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str =
     ``max_broadcast_rows`` rows; otherwise both sides are salted.
     """
     on = list(on)
+    # Materialise the lookup side once in the shared checkpoint folder: the
+    # size check and the join then read the same rows, computed once.
+    ensure_checkpoint_dir(small.sparkSession)
+    small = small.checkpoint()
     if small.count() <= max_broadcast_rows:
         return big.join(F.broadcast(small), on, how)
     cols = list(salt_cols) if salt_cols else big.columns

@@ -8,7 +8,8 @@ The fold is sequential, but it splits exactly at silences: a trigger that
 comes ``cooldown`` or more after the previous trigger of its account is
 accepted whatever happened before, and the fold restarts there.  So the
 input is cut into bursts (runs with gaps shorter than the cooldown) and each
-burst is folded on its own with ``applyInPandas``.  Finding the gaps does not
+burst is folded on its own; whole bursts are hash-partitioned, sorted inside
+their partition and folded with ``mapInPandas``, many bursts per call.  Finding the gaps does not
 need a window over a whole account either: triggers are bucketed by hour,
 the gap to the previous trigger is a ``lag`` inside the bucket, and the
 first trigger of a bucket looks at the last one of the bucket before (an
@@ -38,7 +39,11 @@ DECISION_SCHEMA = T.StructType([
 
 
 def accept_leading_edge(ts_micros: np.ndarray, cooldown_micros: int) -> np.ndarray:
-    """Accepted flags for sorted times: jump to the first time past each cooldown."""
+    """Accepted flags for the sorted times of one burst.
+
+    Jumps from each accepted time to the first time at least one cooldown
+    later, so the work is proportional to the accepted triggers.
+    """
     accepted = np.zeros(len(ts_micros), dtype=bool)
     i = 0
     n = len(ts_micros)
@@ -48,14 +53,39 @@ def accept_leading_edge(ts_micros: np.ndarray, cooldown_micros: int) -> np.ndarr
     return accepted
 
 
-def _fold_burst(cooldown_micros: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ts_micros", "event_id"], kind="mergesort")
-        acc = accept_leading_edge(pdf["ts_micros"].to_numpy(dtype=np.int64), cooldown_micros)
-        return pd.DataFrame({"event_id": pdf["event_id"].to_numpy(),
-                             "account_id": pdf["account_id"].to_numpy(),
-                             "ts_micros": pdf["ts_micros"].to_numpy(),
-                             "accepted": acc})
+def _fold_sorted(pdf: pd.DataFrame, cooldown_micros: int) -> pd.DataFrame:
+    """Fold every burst of rows sorted by (burst, ts, event_id)."""
+    ts = pdf["ts_micros"].to_numpy(dtype=np.int64)
+    burst = pdf["burst_id"].to_numpy()
+    accepted = np.zeros(len(pdf), dtype=bool)
+    bounds = np.flatnonzero(np.r_[True, burst[1:] != burst[:-1], True])
+    for s, e in zip(bounds[:-1], bounds[1:]):
+        accepted[s:e] = accept_leading_edge(ts[s:e], cooldown_micros)
+    return pd.DataFrame({"event_id": pdf["event_id"].to_numpy(), "account_id": pdf["account_id"].to_numpy(),
+                         "ts_micros": ts, "accepted": accepted})
+
+
+def _fold_partition(cooldown_micros: int):
+    """Fold the bursts of one partition, batch by batch.
+
+    Rows arrive sorted by burst; only the last burst of a batch can continue
+    in the next batch, so it is carried over and folded once complete.
+    """
+    def fold(batches):
+        carry = None
+        for batch in batches:
+            if carry is not None:
+                batch = pd.concat([carry, batch], ignore_index=True)
+            if batch.empty:
+                continue
+            last = batch["burst_id"].iloc[-1]
+            tail = batch["burst_id"].to_numpy() == last
+            carry = batch[tail]
+            done = batch[~tail]
+            if not done.empty:
+                yield _fold_sorted(done, cooldown_micros)
+        if carry is not None and not carry.empty:
+            yield _fold_sorted(carry, cooldown_micros)
     return fold
 
 
@@ -86,11 +116,20 @@ def burst_starts(triggers: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS)
 
 
 def throttle_decisions(triggers: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS) -> DataFrame:
-    """Accept or reject each trigger under the leading-edge cooldown."""
+    """Accept or reject each trigger under the leading-edge cooldown.
+
+    Bursts are hash-partitioned (whole bursts stay together, many bursts per
+    task), sorted within each partition and folded partition by partition.
+    """
     ship_code_by_value()
     bursts = burst_starts(triggers, cooldown_seconds)
-    folded = (bursts.groupBy("account_id", "burst")
-              .applyInPandas(_fold_burst(cooldown_seconds * 1_000_000), DECISION_SCHEMA))
+    keyed = bursts.select("event_id", "account_id", "ts_micros",
+                          F.col("burst.ts_micros").alias("burst_ts"), F.col("burst.event_id").alias("burst_ev"))
+    ordered = (keyed.repartition("account_id", "burst_ts", "burst_ev")
+               .sortWithinPartitions("account_id", "burst_ts", "burst_ev", "ts_micros", "event_id")
+               .select("event_id", "account_id", "ts_micros",
+                       F.concat_ws(":", "account_id", "burst_ts", "burst_ev").alias("burst_id")))
+    folded = ordered.mapInPandas(_fold_partition(cooldown_seconds * 1_000_000), DECISION_SCHEMA)
     return folded.select("event_id", "account_id", F.timestamp_micros("ts_micros").alias("ts"), "accepted")
 
 

@@ -27,8 +27,10 @@ DEFAULT_TARGET = "atlas-vault"
 DEFAULT_NOW = 1796688000
 
 
-def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name)
+def _t(spark: SparkSession, root: str, name: str):
+    """A stored table; landed pages come wrapped so the job parses them once."""
+    table = read_table(spark, root, name)
+    return page_src.landed(table) if name == "catalog_pages" else table
 
 
 def _plan(spark: SparkSession, root: str) -> DataFrame:

@@ -123,6 +123,36 @@ def page_summary(pages: DataFrame) -> DataFrame:
     return summary.dropDuplicates(PAGE_KEY)
 
 
+class LandedPages:
+    """Landed pages of one job, with the page summary computed once.
+
+    The summary needs every body parsed; it is small (one row per page), so
+    it is checkpointed to the shared folder on first use and every operator
+    of the job reads that copy instead of parsing the bodies again.
+    """
+
+    def __init__(self, pages: DataFrame):
+        self.pages = pages
+        self._summary: DataFrame | None = None
+
+    @property
+    def summary(self) -> DataFrame:
+        if self._summary is None:
+            from playsync.session import ensure_checkpoint_dir
+            ensure_checkpoint_dir(self.pages.sparkSession)
+            self._summary = page_summary(self.pages).checkpoint()
+        return self._summary
+
+
+def landed(pages: DataFrame | LandedPages) -> LandedPages:
+    """Wrap raw landed pages (or pass an existing wrapper through)."""
+    return pages if isinstance(pages, LandedPages) else LandedPages(pages)
+
+
+def raw_pages(pages: DataFrame | LandedPages) -> DataFrame:
+    return pages.pages if isinstance(pages, LandedPages) else pages
+
+
 def page_rejects(pages: DataFrame) -> DataFrame:
     """Quarantine list: one row per distinct page that fails its scan, with the reason.
 
@@ -131,10 +161,12 @@ def page_rejects(pages: DataFrame) -> DataFrame:
     names are case-sensitive and unknown keys are ignored), ``bad_date`` (a
     LastPlayedDate that is not an RFC 3339 date-time with offset).
     """
-    return (parsed_pages(pages)
-            .filter(F.col("reason").isNotNull())
+    # De-duplicate before filtering: a filter on the reason would otherwise be
+    # pushed below the projection and parse every body once per reference.
+    return (parsed_pages(raw_pages(pages))
             .select("scan_id", "server", "item_type", "start_index", "status", "reason")
-            .dropDuplicates(PAGE_KEY))
+            .dropDuplicates(PAGE_KEY)
+            .filter(F.col("reason").isNotNull()))
 
 
 def page_items(pages: DataFrame) -> DataFrame:
@@ -144,11 +176,14 @@ def page_items(pages: DataFrame) -> DataFrame:
     the item's fields unnormalised, and total.  Repeated pages give repeated
     rows; callers remove them on the (scan_id, start_index, pos) key.
     """
-    p = parsed_pages(pages).filter(F.col("reason").isNull())
+    p = parsed_pages(raw_pages(pages))
+    # Exploding NULL yields no rows, so bad pages drop out without a filter
+    # (which Spark would push below the parse and evaluate per reference).
+    good = F.col("reason").isNull()
     exploded = p.select(
         "scan_id", "account_id", "server", "item_type", "start_index",
         F.col("page")["TotalRecordCount"].alias("total"),
-        F.posexplode(F.col("page")["Items"]).alias("pos", "it"))
+        F.posexplode(F.when(good, F.col("page")["Items"])).alias("pos", "it"))
     it = F.col("it")
     return exploded.select(
         "scan_id", "account_id", "server", "item_type", "start_index",
