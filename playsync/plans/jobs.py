@@ -19,6 +19,10 @@ from playsync.session import run_folder
 from playsync.sources import pages as page_src
 from playsync.sources import users as user_src
 from playsync.sources import webhooks
+from playsync.streaming import changelog as changelog_stream_ops
+from playsync.streaming import counters as counter_stream_ops
+from playsync.streaming import triggers as trigger_stream_ops
+from playsync.streaming.common import run_until_drained, table_glob
 from playsync.tables import distinct_items, read_table
 
 # The large account's main server, the target of the per-server reports.
@@ -324,3 +328,35 @@ def metrics_snapshot(spark: SparkSession, root: str) -> DataFrame:
         stats.call_stats(_t(spark, root, "call_log")),
         stats.latency_histogram(_t(spark, root, "call_log")),
         throttle.trigger_stats(_t(spark, root, "webhook_requests")))
+
+
+# Streams ----------------------------------------------------------------------
+# Each stream job drains the landed table once (available-now trigger) into a
+# fresh output table with its own checkpoint, and returns that table.
+
+def changelog_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Audit rows appended by the changelog stream over the whole call log."""
+    base = run_folder(spark, "changelog_stream")
+    schema = read_table(spark, root, "call_log").schema
+    run_until_drained(changelog_stream_ops.start_changelog_stream(
+        spark, table_glob(root, "call_log"), schema, f"{base}/table", f"{base}/checkpoint"))
+    return spark.read.schema(changelog_stream_ops.changelog_rows(
+        spark.read.parquet(table_glob(root, "call_log"))).schema).parquet(f"{base}/table")
+
+
+def call_stats_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Request and error counters kept by the call-log stream."""
+    base = run_folder(spark, "call_stats_stream")
+    schema = read_table(spark, root, "call_log").schema
+    run_until_drained(counter_stream_ops.start_call_stats_stream(
+        spark, table_glob(root, "call_log"), schema, f"{base}/table", f"{base}/checkpoint"))
+    return counter_stream_ops.latest_counters(spark, f"{base}/table")
+
+
+def trigger_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Trigger decisions made by the throttling stream."""
+    base = run_folder(spark, "trigger_stream")
+    schema = read_table(spark, root, "webhook_requests").schema
+    run_until_drained(trigger_stream_ops.start_trigger_stream(
+        spark, table_glob(root, "webhook_requests"), schema, f"{base}/table", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/table")
