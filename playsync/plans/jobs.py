@@ -19,6 +19,7 @@ from playsync.session import run_folder
 from playsync.sources import pages as page_src
 from playsync.sources import users as user_src
 from playsync.sources import webhooks
+from playsync.streaming import cache as cache_stream_ops
 from playsync.streaming import changelog as changelog_stream_ops
 from playsync.streaming import counters as counter_stream_ops
 from playsync.streaming import triggers as trigger_stream_ops
@@ -360,3 +361,14 @@ def trigger_stream(spark: SparkSession, root: str) -> DataFrame:
     run_until_drained(trigger_stream_ops.start_trigger_stream(
         spark, table_glob(root, "webhook_requests"), schema, f"{base}/table", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/table")
+
+
+def cache_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The cache kept by the page stream after all landed pages arrived."""
+    base = run_folder(spark, "cache_stream")
+    pages = read_table(spark, root, "catalog_pages")
+    items = read_table(spark, root, "item_cache")
+    run_until_drained(cache_stream_ops.start_cache_stream(
+        spark, table_glob(root, "catalog_pages"), pages.schema, read_table(spark, root, "scan_log"),
+        items, f"{base}/state", f"{base}/checkpoint"))
+    return cache_stream_ops.current_cache(spark, f"{base}/state", items)
