@@ -21,6 +21,7 @@ from playsync.sources import users as user_src
 from playsync.sources import webhooks
 from playsync.streaming import cache as cache_stream_ops
 from playsync.streaming import changelog as changelog_stream_ops
+from playsync.streaming import cycles as cycle_stream_ops
 from playsync.streaming import counters as counter_stream_ops
 from playsync.streaming import triggers as trigger_stream_ops
 from playsync.streaming.common import run_until_drained, table_glob
@@ -372,3 +373,15 @@ def cache_stream(spark: SparkSession, root: str) -> DataFrame:
         spark, table_glob(root, "catalog_pages"), pages.schema, read_table(spark, root, "scan_log"),
         items, f"{base}/state", f"{base}/checkpoint"))
     return cache_stream_ops.current_cache(spark, f"{base}/state", items)
+
+
+def sync_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Every write emitted by continuous sync cycles over the landed pages."""
+    base = run_folder(spark, "sync_stream")
+    pages = read_table(spark, root, "catalog_pages")
+    run_until_drained(cycle_stream_ops.start_sync_stream(
+        spark, table_glob(root, "catalog_pages"), pages.schema, read_table(spark, root, "scan_log"),
+        read_table(spark, root, "item_cache"), read_table(spark, root, "sync_cursors"),
+        read_table(spark, root, "media_servers"), _resolved(spark, root),
+        f"{base}/state", f"{base}/checkpoint"))
+    return cycle_stream_ops.emitted_requests(spark, f"{base}/state")

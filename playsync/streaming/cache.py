@@ -150,7 +150,7 @@ def start_cache_stream(spark: SparkSession, source: str, page_schema: T.StructTy
         touched = batch.select("scan_id").distinct()
         staged = (spark.read.parquet(staged_path).select(*[f.name for f in page_schema.fields])
                   .dropDuplicates(["scan_id", "start_index"]))
-        log = _read_or_empty(spark, f"{state_dir}/log", LOG_SCHEMA.add("batch", T.IntegerType()))
+        log = _read_or_empty(spark, f"{state_dir}/log", T.StructType(LOG_SCHEMA.fields + [T.StructField("batch", T.LongType())]))
         log = log.filter(F.col("batch") < batch_id)
         applied = log.select("scan_id")
         scan_pages = staged.join(touched, "scan_id", "left_semi")
