@@ -3,8 +3,8 @@
 Joining items to per-server or per-scan facts is keyed on columns such as
 ``server`` or ``scan_id`` whose hottest value may hold a large share of all
 rows.  A hash shuffle on such a key sends that share to one task.  The
-lookup side is therefore broadcast when it is small (its row count is
-checked first); beyond that bound the large side is salted over a number of
+lookup side is therefore broadcast when it is small (it is persisted and
+its row count checked first); beyond that bound the large side is salted over a number of
 buckets and the lookup rows are replicated once per bucket, which spreads a
 hot key evenly without changing the result.
 """
@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playsync.session import ensure_checkpoint_dir
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 DEFAULT_SALT_BUCKETS = 64
@@ -34,10 +34,9 @@ def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str =
     ``max_broadcast_rows`` rows; otherwise both sides are salted.
     """
     on = list(on)
-    # Materialise the lookup side once in the shared checkpoint folder: the
-    # size check and the join then read the same rows, computed once.
-    ensure_checkpoint_dir(small.sparkSession)
-    small = small.checkpoint()
+    # Persist the lookup side so the size check and the join use rows
+    # computed once; a lost block is recomputed from its lineage.
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
     if small.count() <= max_broadcast_rows:
         return big.join(F.broadcast(small), on, how)
     cols = list(salt_cols) if salt_cols else big.columns

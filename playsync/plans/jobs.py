@@ -228,9 +228,9 @@ def cursor_regressions(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -
 # Delivery -------------------------------------------------------------------
 
 def update_requests(spark: SparkSession, root: str) -> DataFrame:
-    """The request outbox, one folder per target server."""
+    """The request outbox: JSON lines, one folder per target server."""
     requests = delivery.update_requests(_plan(spark, root), _resolved(spark, root))
-    return write_version(requests, "outbox", partition_by="server")
+    return write_version(requests, "outbox", partition_by="server", fmt="json")
 
 
 def mark_played_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -28,8 +28,8 @@ def sized_by_key(df: DataFrame, key: str, rows_per_file: int = ROWS_PER_FILE) ->
 
 
 def write_version(df: DataFrame, name: str, partition_by: str | None = None,
-                  path: str | None = None, mode: str = "errorifexists") -> DataFrame:
-    """Write ``df`` as a new Parquet table version and return the written rows.
+                  path: str | None = None, mode: str = "errorifexists", fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` as a new table version (Parquet, or ``fmt``) and return the written rows.
 
     Readers switch to the new folder only once the write has committed, so
     the whole table changes at once.  The rows are persisted while written,
@@ -42,7 +42,7 @@ def write_version(df: DataFrame, name: str, partition_by: str | None = None,
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(target)
+    writer.format(fmt).save(target)
     return kept
 
 
