@@ -12,7 +12,8 @@ CYCLE_KEY = ["account_id", "cycle", "server", "item_type"]
 
 
 def _types(df: DataFrame) -> DataFrame:
-    return df.crossJoin(F.broadcast(df.sparkSession.createDataFrame([(t,) for t in ITEM_TYPES], "item_type string")))
+    """One row per input row and item type."""
+    return df.withColumn("item_type", F.explode(F.array(*[F.lit(t) for t in ITEM_TYPES])))
 
 
 def distinct_cursors(sync_cursors: DataFrame) -> DataFrame:

@@ -32,7 +32,10 @@ def converge_plans(item_cache: DataFrame) -> DataFrame:
         stats = per_account if stats is None else stats.unionByName(per_account)
         targets = plan.select("account_id", *ITEM_KEY)
         changed = targets if changed is None else changed.unionByName(targets)
-        cache = apply_plan(cache, plan).checkpoint()
+        # Accounts never affect each other: only accounts that changed in this
+        # round can need another one, so the next round plans those alone.
+        moving = plan.select("account_id").distinct()
+        cache = apply_plan(cache.join(moving, "account_id", "left_semi"), plan).checkpoint()
     if stats is None:
         return accounts.select("account_id", F.lit(0).cast("bigint").alias("rounds"),
                                F.lit(0).cast("bigint").alias("updates"),
