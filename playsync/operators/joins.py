@@ -21,6 +21,14 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 DEFAULT_SALT_BUCKETS = 64
 _SALT = "_lookup_salt"
+_persisted: list[DataFrame] = []
+
+
+def release_lookups() -> None:
+    """Unpersist the lookup sides persisted so far (a long-running stream calls
+    this after each micro-batch; a DataFrame still using one recomputes it)."""
+    while _persisted:
+        _persisted.pop().unpersist()
 
 
 def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
@@ -37,6 +45,7 @@ def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str =
     # Persist the lookup side so the size check and the join use rows
     # computed once; a lost block is recomputed from its lineage.
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    _persisted.append(small)
     if small.count() <= max_broadcast_rows:
         return big.join(F.broadcast(small), on, how)
     cols = list(salt_cols) if salt_cols else big.columns

@@ -35,6 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playsync.functions.dates import played_instant
 from playsync.operators.ingest import ingest_rows, scan_outcomes
+from playsync.operators.joins import release_lookups
 from playsync.sources.pages import LandedPages, page_summary
 from playsync.streaming.common import landed_stream
 from playsync.tables import ITEM_COLUMNS, ITEM_KEY, distinct_items
@@ -156,20 +157,23 @@ def start_cache_stream(spark: SparkSession, source: str, page_schema: T.StructTy
         scan_pages = staged.join(touched, "scan_id", "left_semi")
         summary = page_summary(scan_pages).persist()
         ready = whole_scans(scan_log, summary).join(applied, "scan_id", "left_anti").persist()
-        if ready.isEmpty():
-            return
-        previous = _previous_cache(spark, state_dir, batch_id, item_cache)
-        pages = LandedPagesFromSummary(summary, scan_pages)
-        cutoffs_before = log.filter(F.col("cutoff").isNotNull()).select("server", "item_type", "cutoff")
-        new_cache, cutoffs = apply_whole_scans(previous, pages, scan_log, ready, cutoffs_before)
-        new_cache.write.mode("overwrite").parquet(f"{state_dir}/cache/v={batch_id:012d}")
-        entries = (ready.join(cutoffs, "scan_id", "left")
-                   .select("scan_id", "server", "item_type", "cutoff"))
-        entries.write.mode("overwrite").parquet(f"{state_dir}/log/batch={batch_id:012d}")
-        if on_version is not None:
-            on_version(spark.read.parquet(f"{state_dir}/cache/v={batch_id:012d}"), ready, batch_id)
-        summary.unpersist()
-        ready.unpersist()
+        try:
+            if ready.isEmpty():
+                return
+            previous = _previous_cache(spark, state_dir, batch_id, item_cache)
+            pages = LandedPagesFromSummary(summary, scan_pages)
+            cutoffs_before = log.filter(F.col("cutoff").isNotNull()).select("server", "item_type", "cutoff")
+            new_cache, cutoffs = apply_whole_scans(previous, pages, scan_log, ready, cutoffs_before)
+            new_cache.write.mode("overwrite").parquet(f"{state_dir}/cache/v={batch_id:012d}")
+            entries = (ready.join(cutoffs, "scan_id", "left")
+                       .select("scan_id", "server", "item_type", "cutoff"))
+            entries.write.mode("overwrite").parquet(f"{state_dir}/log/batch={batch_id:012d}")
+            if on_version is not None:
+                on_version(spark.read.parquet(f"{state_dir}/cache/v={batch_id:012d}"), ready, batch_id)
+        finally:
+            summary.unpersist()
+            ready.unpersist()
+            release_lookups()
 
     stream = landed_stream(spark, source, page_schema, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
