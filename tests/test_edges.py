@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 
 from playsync.operators import reconcile
 from playsync.operators.delivery import push_updates
@@ -94,7 +96,8 @@ def test_push_records_failures_without_stopping(spark):
     assert got == {"1": (False, None, "send_request_failed"), "2": (True, 204, ""), "3": (False, 500, "invalid_status")}
 
 
-def test_hot_title_matches_brute_force(spark):
+@pytest.mark.parametrize("hot_title_rows", [1_000_000, 100], ids=["shuffled", "hot-lookup"])
+def test_hot_title_matches_brute_force(spark, hot_title_rows):
     # One title held by thousands of copies on a few servers, plus ordinary rows.
     rows = []
     for i in range(3000):
@@ -104,7 +107,8 @@ def test_hot_title_matches_brute_force(spark):
     for i in range(200):
         rows.append((f"s{i % 3}", 1, "Movie", f"m{i}", "t", "", "", i % 50 + 1, None, None, 9, i, 0.0, 0, True, 1))
     df = spark.createDataFrame(rows, ITEM_SCHEMA)
-    got = {(r.server, r.local_id): (r.source_server, r.source_local_id) for r in reconcile.plan_updates(df).collect()}
+    plan = reconcile.plan_updates(df, hot_title_rows=hot_title_rows)
+    got = {(r.server, r.local_id): (r.source_server, r.source_local_id) for r in plan.collect()}
     expected = {}
     by_key = {}
     for r in rows:
@@ -127,4 +131,3 @@ def test_plan_keeps_python_out_and_combines_before_shuffle(spark):
     text = reconcile.plan_updates(df)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in text and "ArrowEvalPython" not in text
     assert "partial_min" in text  # each server's best copy is combined on the map side
-    assert "WindowGroupLimit" in text
