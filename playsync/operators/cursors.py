@@ -71,6 +71,14 @@ def next_cursors(scan_log: DataFrame, call_log: DataFrame, now: int) -> DataFram
             .filter(F.col("last_sync") > 0))
 
 
+def upsert_cursors(cursors: DataFrame, new: DataFrame) -> DataFrame:
+    """Overwrite cursors by (server, item_type), backwards too; values of 0 or less are refused."""
+    accepted = new.filter(F.col("last_sync") > 0).select("server", "item_type", F.col("last_sync").alias("_new"))
+    return (distinct_cursors(cursors).select("server", "item_type", "last_sync")
+            .join(accepted, ["server", "item_type"], "full_outer")
+            .select("server", "item_type", F.coalesce("_new", "last_sync").alias("last_sync")))
+
+
 def advance_cursors(sync_cursors: DataFrame, scan_log: DataFrame, call_log: DataFrame,
                     now: int) -> DataFrame:
     """The cursor table after the logged cycles: the latest earned value replaces the old one.
@@ -80,10 +88,7 @@ def advance_cursors(sync_cursors: DataFrame, scan_log: DataFrame, call_log: Data
     """
     earned = (next_cursors(scan_log, call_log, now).groupBy("server", "item_type")
               .agg(F.max(F.struct("cycle", "last_sync")).alias("_e")))
-    old = distinct_cursors(sync_cursors).select("server", "item_type", "last_sync")
-    return (old.join(earned, ["server", "item_type"], "full_outer")
-            .select("server", "item_type",
-                    F.coalesce(F.col("_e.last_sync"), F.col("last_sync")).alias("last_sync")))
+    return upsert_cursors(sync_cursors, earned.select("server", "item_type", "_e.last_sync"))
 
 
 def cursor_regressions(sync_cursors: DataFrame, scan_log: DataFrame, call_log: DataFrame,

@@ -107,6 +107,20 @@ def _normalised(item_type: Column) -> list[Column]:
     ]
 
 
+def filter_item_type(raw_items: DataFrame, item_type: str) -> DataFrame:
+    """Rows of one item type; only 'Movie' and 'Episode' exist."""
+    if item_type not in ("Movie", "Episode"):
+        raise ValueError(f"unsupported item type {item_type!r}")
+    return raw_items.filter(F.col("item_type") == item_type)
+
+
+def fill_defaults(raw_items: DataFrame) -> DataFrame:
+    """Absent or null wire values become '', 0 or false (provider IDs stay as they are)."""
+    return raw_items.fillna({"item_id": "", "item_name": "", "series_name": "", "season_name": "",
+                             "runtime_ticks": 0, "position_ticks": 0, "played_percentage": 0.0,
+                             "play_count": 0, "is_favorite": False, "played": False})
+
+
 def normalize_movies(raw_items: DataFrame) -> DataFrame:
     """Raw movie rows (from read_item_pages) as cache columns, one row per raw row.
 
@@ -114,7 +128,7 @@ def normalize_movies(raw_items: DataFrame) -> DataFrame:
     epoch seconds (0 when absent or the zero time); TVDb, Played, PlayCount
     and ServerId are ignored.
     """
-    movies = raw_items.filter(F.col("item_type") == "Movie")
+    movies = filter_item_type(raw_items, "Movie")
     return (movies.select("scan_id", "start_index", "pos", "server",
                           F.coalesce(F.col("item_id"), F.lit("")).alias("local_id"),
                           *_normalised(F.col("item_type")))
@@ -123,7 +137,7 @@ def normalize_movies(raw_items: DataFrame) -> DataFrame:
 
 def normalize_episodes(raw_items: DataFrame) -> DataFrame:
     """Raw episode rows as cache columns, with series, season and the TVDb ID."""
-    episodes = raw_items.filter(F.col("item_type") == "Episode")
+    episodes = filter_item_type(raw_items, "Episode")
     return episodes.select(
         "scan_id", "start_index", "pos", "server",
         F.coalesce(F.col("item_id"), F.lit("")).alias("local_id"),
