@@ -172,3 +172,26 @@ def test_converge_plans_matches_repeated_plans(spark):
     accounts = {r.account_id for r in rows}
     expected = [(a, rounds[a], updates[a], len(changed[a])) for a in accounts]
     assert rows_of(jobs.converge_plans(spark, root).collect()) == rows_of(expected)
+
+
+def test_metrics_snapshot_agrees_with_its_parts(spark):
+    root = root_of("sf0.01")
+    rows = jobs.metrics_snapshot(spark, root).collect()
+    by_metric = defaultdict(float)
+    for r in rows:
+        by_metric[r.metric] += r.value
+    inventory = jobs.inventory_counts(spark, root).collect()
+    assert by_metric["items_total"] == sum(r["items"] for r in inventory)
+    triggers = jobs.trigger_stats(spark, root).collect()
+    assert by_metric["triggers_received"] == sum(r.received for r in triggers)
+    calls = {(r.metric, r.error, r.path): r.calls for r in jobs.call_stats(spark, root).collect()}
+    assert by_metric["requests_total"] == calls[("requests_total", None, None)]
+
+
+def test_mark_played_requests_target_finished_donors(spark):
+    root = root_of("sf0.01")
+    got = jobs.mark_played_requests(spark, root).collect()
+    assert got and all(r.path == f"/Users/{r.user_id}/PlayedItems/{r.local_id}" and r.body is None for r in got)
+    finished = {(r.server, r.item_type, r.local_id) for r in jobs.plan_updates(spark, root).collect()
+                if r.watched_progress >= 90.0}
+    assert {(r.server, r.item_type, r.local_id) for r in got} <= finished
