@@ -195,3 +195,27 @@ def test_mark_played_requests_target_finished_donors(spark):
     finished = {(r.server, r.item_type, r.local_id) for r in jobs.plan_updates(spark, root).collect()
                 if r.watched_progress >= 90.0}
     assert {(r.server, r.item_type, r.local_id) for r in got} <= finished
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_sync_cycle_keeps_scanned_enabled_targets_of_good_types(spark, folder):
+    from playsync.operators import delivery, reconcile
+
+    root = root_of(folder)
+    _, scans, bad, _ = scan_state(spark, root)
+    latest = defaultdict(int)
+    for r in scans.values():
+        latest[r.account_id] = max(latest[r.account_id], r.cycle)
+    last = [r for r in scans.values() if r.cycle == latest[r.account_id]]
+    failed = {(r.account_id, r.item_type) for r in last if not r.ok or r.scan_id in bad}
+    enabled = {r.server for r in load(spark, root, "media_servers") if r.enabled}
+    scanned = {r.server for r in last}
+    refreshed = jobs.refresh_item_cache(spark, root)
+    plan = reconcile.plan_updates(refreshed, unique=True)
+    keep = {(p.server, p.item_type, p.local_id) for p in plan.collect()
+            if p.server in enabled and p.server in scanned and (p.account_id, p.item_type) not in failed}
+    users = jobs.resolve_users(spark, root)
+    expected = [r for r in delivery.update_requests(plan, users).collect()
+                if (r.server, r.item_type, r.local_id) in keep]
+    got = jobs.sync_cycle(spark, root).collect()
+    assert rows_of(got) == rows_of(expected)
