@@ -219,3 +219,33 @@ def test_sync_cycle_keeps_scanned_enabled_targets_of_good_types(spark, folder):
                 if (r.server, r.item_type, r.local_id) in keep]
     got = jobs.sync_cycle(spark, root).collect()
     assert rows_of(got) == rows_of(expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_cycle_report(spark, folder):
+    root = root_of(folder)
+    pages, scans, _, _ = scan_state(spark, root)
+    reasons = defaultdict(set)
+    for (scan_id, _), p in pages.items():
+        why = ref.reason(p.status, p.body)
+        if why is not None:
+            reasons[scan_id].add(why)
+    report = defaultdict(lambda: [0, 0, set()])
+    for r in scans.values():
+        entry = report[(r.account_id, r.cycle)]
+        if not r.ok or r.scan_id in reasons:
+            entry[0] += 1
+            if r.error is not None:
+                entry[2].add(r.error)
+            entry[2] |= reasons[r.scan_id]
+    calls = {r.call_id: r for r in load(spark, root, "call_log")}
+    for c in calls.values():
+        key = (c.account_id, c.cycle)
+        if key not in report or not (c.kind == "request" and c.method == "POST" and c.path.endswith("/UserData")):
+            continue
+        if c.code is None or not 200 <= c.code <= 299 or c.error is not None:
+            report[key][1] += 1
+            if c.error is not None:
+                report[key][2].add(c.error)
+    expected = [(a, cy, fs, fw, sorted(errs), fs == 0 and fw == 0) for (a, cy), (fs, fw, errs) in report.items()]
+    assert rows_of(jobs.cycle_report(spark, root).collect()) == rows_of(expected)
