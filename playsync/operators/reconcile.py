@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playsync.operators.joins import lookup_join
+from playsync.operators.joins import keep_for_reuse, lookup_join
 from playsync.operators.matching import TITLE_KEY, with_match_keys
 from playsync.tables import ITEM_COLUMNS, ITEM_KEY, distinct_items
 
@@ -89,7 +89,9 @@ def plan_from_keyed(keyed: DataFrame, unique: bool = False, hot_title_rows: int
     already one per (server, item_type, local_id); otherwise identical
     repeats are removed from the plan rows.
     """
-    donors = best_two_servers(best_per_server(keyed))
+    # The size check of the hot titles and the join both read the donors:
+    # keep them so the items are aggregated once.
+    donors = keep_for_reuse(best_two_servers(best_per_server(keyed)))
     hot = (donors.filter(F.col("copies") > hot_title_rows)
            .select(*TITLE_KEY, F.lit(True).alias("_hot"), F.col("best").alias("_hbest"),
                    F.col("second").alias("_hsecond")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playsync.operators.joins import release_lookups
 from playsync.operators.reconcile import apply_plan, plan_updates
 from playsync.session import ensure_checkpoint_dir
 from playsync.tables import ITEM_KEY, distinct_items
@@ -36,6 +37,7 @@ def converge_plans(item_cache: DataFrame) -> DataFrame:
         # round can need another one, so the next round plans those alone.
         moving = plan.select("account_id").distinct()
         cache = apply_plan(cache.join(moving, "account_id", "left_semi"), plan).checkpoint()
+        release_lookups()
     if stats is None:
         return accounts.select("account_id", F.lit(0).cast("bigint").alias("rounds"),
                                F.lit(0).cast("bigint").alias("updates"),
