@@ -7,9 +7,12 @@ versions below the session's checkpoint folder and return them read back.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playsync.operators.joins import release_lookups
 from playsync.operators import cache as cache_ops
 from playsync.operators import cursors as cursor_ops
 from playsync.operators import delivery, ingest, matching, reconcile, stats, throttle
@@ -385,3 +388,18 @@ def sync_stream(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "media_servers"), _resolved(spark, root),
         f"{base}/state", f"{base}/checkpoint"))
     return cycle_stream_ops.emitted_requests(spark, f"{base}/state")
+
+
+def _releasing(job):
+    """Free the data the previous job kept for reuse before starting this one."""
+    @functools.wraps(job)
+    def run(spark: SparkSession, root: str, *args, **kwargs) -> DataFrame:
+        release_lookups()
+        return job(spark, root, *args, **kwargs)
+    return run
+
+
+for _name, _job in list(globals().items()):
+    if callable(_job) and not _name.startswith("_") and getattr(_job, "__module__", None) == __name__:
+        globals()[_name] = _releasing(_job)
+del _name, _job

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playsync.operators.joins import lookup_join
+from playsync.operators.joins import keep_for_reuse, lookup_join
 from playsync.session import run_folder
 
 # Target rows per output file when a table is written one folder per key.
@@ -37,7 +36,7 @@ def write_version(df: DataFrame, name: str, partition_by: str | None = None,
     recomputed from its lineage).
     """
     target = path or run_folder(df.sparkSession, name)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = keep_for_reuse(df)
     out = sized_by_key(kept, partition_by) if partition_by else kept
     writer = out.write.mode(mode)
     if partition_by:
