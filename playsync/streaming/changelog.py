@@ -12,7 +12,20 @@ from playsync.functions.dates import played_instant
 from playsync.streaming.common import landed_stream
 
 
-def changelog_rows(calls: DataFrame) -> DataFrame:
+def once_per_call(calls: DataFrame, redelivery_bound: str | None = None) -> DataFrame:
+    """Each call_id once across all micro-batches.
+
+    Without a bound every call_id stays in the state store, so a repeat is
+    dropped however late it lands.  With ``redelivery_bound`` (for example
+    ``"7 days"``) the state is kept only that long past the newest call
+    time seen, which bounds the state for a stream that never ends.
+    """
+    if redelivery_bound is None:
+        return calls.dropDuplicates(["call_id"])
+    return calls.withWatermark("at", redelivery_bound).dropDuplicatesWithinWatermark(["call_id"])
+
+
+def changelog_rows(calls: DataFrame, redelivery_bound: str | None = None) -> DataFrame:
     """Changelog rows of a call stream, each call_id once across all micro-batches.
 
     Accepted writes are filtered first; the de-duplication keeps one entry
@@ -22,7 +35,7 @@ def changelog_rows(calls: DataFrame) -> DataFrame:
     accepted = calls.filter(
         (F.col("kind") == "request") & (F.col("method") == "POST") & F.col("path").rlike(USER_DATA_PATH)
         & succeeded(F.col("code"), F.col("error")))
-    once = accepted.dropDuplicates(["call_id"])
+    once = once_per_call(accepted, redelivery_bound) if accepted.isStreaming else accepted.dropDuplicates(["call_id"])
     payload = F.from_json("body", PAYLOAD_SCHEMA)
     return once.withColumn("_p", payload).select(
         "call_id", "account_id", "cycle", "server", "item_type",
@@ -36,9 +49,10 @@ def changelog_rows(calls: DataFrame) -> DataFrame:
 
 def start_changelog_stream(spark: SparkSession, source: str, schema, table: str, checkpoint: str,
                            available_now: bool = True, max_files_per_trigger: int | None = None,
-                           processing_time: str = "5 minutes") -> StreamingQuery:
+                           processing_time: str = "5 minutes",
+                           redelivery_bound: str | None = None) -> StreamingQuery:
     """Start the stream; the Parquet sink and its checkpoint make appends exactly-once."""
-    rows = changelog_rows(landed_stream(spark, source, schema, max_files_per_trigger))
+    rows = changelog_rows(landed_stream(spark, source, schema, max_files_per_trigger), redelivery_bound)
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playsync.operators.stats import call_counters
+from playsync.streaming.changelog import once_per_call
 from playsync.streaming.common import landed_stream
 
 
 def start_call_stats_stream(spark: SparkSession, source: str, schema, table: str, checkpoint: str,
                             available_now: bool = True, max_files_per_trigger: int | None = None,
-                            processing_time: str = "1 minute") -> StreamingQuery:
+                            processing_time: str = "1 minute",
+                            redelivery_bound: str | None = None) -> StreamingQuery:
     """Count calls by metric, error and path; each call_id counts once.
 
     Seen call_ids and the counters live in the state store under the
-    checkpoint.  After every micro-batch the complete counter table is
+    checkpoint (``redelivery_bound`` bounds the seen call_ids, see
+    ``once_per_call``).  After every micro-batch the complete counter table is
     written as a new version below ``table`` (``batch=<id>``); the newest
     version is the current snapshot, and a replayed batch rewrites its own
     version.
     """
-    calls = landed_stream(spark, source, schema, max_files_per_trigger).dropDuplicates(["call_id"])
+    calls = once_per_call(landed_stream(spark, source, schema, max_files_per_trigger), redelivery_bound)
     counters = call_counters(calls)
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -90,3 +90,14 @@ def test_cache_stream_equals_refresh_with_split_scans_and_restart(spark):
     got = cache_stream.current_cache(spark, f"{work}/state", items)
     expected = cache_ops.refresh_item_cache(items, pages, scan_log)
     assert rows_of(got.collect()) == rows_of(expected.collect())
+
+
+def test_changelog_stream_with_redelivery_bound_equals_batch(spark):
+    calls = read_table(spark, root(), "call_log")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land_in_parts(calls, f"{work}/landed", 3, "call_id", lambda p: 0)
+    run_until_drained(changelog.start_changelog_stream(
+        spark, f"{work}/landed/phase0/*", calls.schema, f"{work}/table", f"{work}/ck",
+        max_files_per_trigger=1, redelivery_bound="3650 days"))
+    got = spark.read.parquet(f"{work}/table")
+    assert rows_of(got.collect()) == rows_of(changelog_entries(calls).collect())
