@@ -23,8 +23,12 @@ row = st.tuples(
 
 
 def to_items(rows):
-    return [(s, acc, t, f"{s}{lid}", name, "", "", imdb, tmdb, None, 100, wd, float(wd), wd * 10, wd == 7, 1)
-            for s, acc, t, lid, name, imdb, tmdb, wd in rows]
+    """Cache rows; a (server, type, local_id) keeps its first drawn content, as copies are identical."""
+    first = {}
+    for s, acc, t, lid, name, imdb, tmdb, wd in rows:
+        first.setdefault((s, t, lid), (s, acc, t, f"{s}{lid}", name, "", "", imdb, tmdb, None, 100, wd,
+                                       float(wd), wd * 10, wd == 7, 1))
+    return list(first.values())
 
 
 def brute_plan(items):
