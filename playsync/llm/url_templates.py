@@ -59,15 +59,16 @@ def path_templates(paths: DataFrame, levels: int = LEVELS, variable_share: float
         segment = F.get("segments", F.lit(level))
         if level == levels - 1:
             segment = F.when(F.size("segments") > levels, F.lit("**")).otherwise(segment)
-        tree = tree.withColumn("segment", F.coalesce(segment, F.lit("")))
+        # Each level reads the one before several times.
+        tree = tree.withColumn("segment", F.coalesce(segment, F.lit(""))).checkpoint()
         # A segment's ending stays: an article and an image differ.
         shape = F.concat(F.lit("*"), F.regexp_extract("segment", r"\.[A-Za-z]{1,5}$", 0))
         spread = tree.groupBy("host", "node").agg(
-            F.approx_count_distinct("segment").alias("values"), F.count("*").alias("rows"), F.sum("n").alias("pages"))
+            F.approx_count_distinct("segment").alias("values"), F.count("*").alias("rows"))
         variable = (F.col("values") >= variable_least) & (F.col("values") >= variable_share * F.col("rows"))
         tree = (tree.join(spread, ["host", "node"])
                 .withColumn("branch", F.concat_ws("/", "node", F.when(variable, shape).otherwise(F.col("segment"))))
-                .drop("values", "rows", "pages"))
+                .drop("values", "rows"))
         counts = tree.groupBy("host", "branch").agg(F.sum("labelled").alias("seen"), F.sum("blocked").alias("bad"))
         tree = tree.join(counts, ["host", "branch"])
         own = (F.col("bad") + smoothing * prior) / (F.col("seen") + smoothing)

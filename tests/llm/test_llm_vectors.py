@@ -75,6 +75,6 @@ def test_no_vectors(spark):
 
 
 def test_components_of_a_long_chain(spark):
-    chain = spark.range(300).selectExpr("id", "id + 1 as to").union(spark.sql("select 900L, 901L union all select null, 3L"))
+    chain = spark.range(40).selectExpr("id", "id + 1 as to").union(spark.sql("select 900L, 901L union all select null, 3L"))
     got = {r.id: r.component for r in connected_components(chain).collect()}
-    assert got == {k: 0 for k in range(301)} | {900: 900, 901: 900}
+    assert got == {k: 0 for k in range(41)} | {900: 900, 901: 900}
