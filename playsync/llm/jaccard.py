@@ -16,7 +16,7 @@ from below, then by their sets.
 
 from __future__ import annotations
 
-import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -72,15 +72,20 @@ def band_edges(least: int) -> list[int]:
     return edges
 
 
+def bands_of(size: int, percent: int) -> tuple[list[int], int, int]:
+    """Where bands start, and the first and last band in which a set of this size meets those it may link with."""
+    edges = band_edges(size)
+    return edges, bisect_right(edges, -(-size * percent // 100)) - 1, bisect_right(edges, size) - 1
+
+
 def sketch_words(grams: np.ndarray, percent: int) -> np.ndarray:
     """The sketch words under which a document meets all documents it may link with."""
     size = len(grams)
-    edges = np.array(band_edges(size))
-    lowest = np.searchsorted(edges, -(-size * percent // 100), side="right") - 1
+    edges, first, last = bands_of(size, percent)
     out = []
-    for band in range(lowest, np.searchsorted(edges, size, side="right")):
+    for band in range(first, last + 1):
         # The smaller of two linked documents has fewer than edges[band + 1] n-grams.
-        differing = (int(edges[band + 1]) - 1) * (100 - percent) // percent
+        differing = (edges[band + 1] - 1) * (100 - percent) // percent
         spare = (differing + 1) // 2
         words = differing + 1 + spare
         # The hashes are sorted, so equal ranges of hash values are slices.
@@ -174,18 +179,24 @@ def jaccard_components(docs: DataFrame, n: int = 4, percent: int = 85, id_col: s
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler(n)
         for batch in batches:
-            sizes = pa.array([len(shingles(t.as_py())) for t in batch.column(1)], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), sizes], ["id", "n_shingles"])
+            sizes = [len(shingles(t.as_py())) for t in batch.column(1)]
+            bands = [list(range(first, last + 1)) if size else [] for size in sizes
+                     for _, first, last in [bands_of(size, percent)]]
+            weight = pa.compute.binary_length(batch.column(1)).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), weight,
+                                              pa.array(bands, pa.list_(pa.int32()))], ["id", "n_shingles", "weight", "bands"])
 
     sketches = narrow.filter("id is not null and text is not null").mapInArrow(sketch, "word long, id long")
     lowest = F.min("id").over(Window.partitionBy("word"))
     candidates = sketches.select("id", lowest.alias("to")).filter("id <> to").distinct()
     groups = connected_components(candidates).withColumnRenamed("component", "group").checkpoint()
-    # From here on only documents with a candidate matter.
-    sizes = narrow.groupBy("id").agg(F.sum(F.octet_length("text")).cast("long").alias("weight"))
+    measured = narrow.mapInArrow(measure, "id long, n_shingles long, weight long, bands array<int>").checkpoint()
+    # From here on only documents with a candidate matter, and only those of like size meet.
+    members = (groups.join(measured, "id").select("group", "id", "weight", F.explode("bands").alias("band"))
+               .select(F.xxhash64("group", "band").alias("group"), "id", "weight"))
     texts = narrow.filter("text is not null").join(groups.select("id"), "id").select("id", F.col("text").alias("payload"))
-    edges = link_in_groups(groups.join(sizes, "id").select("group", "id", "weight"), texts, linked_texts(n, percent))
+    edges = link_in_groups(members, texts, linked_texts(n, percent))
     components = connected_components(edges)
-    return (narrow.mapInArrow(measure, "id long, n_shingles long").join(components, "id", "left")
+    return (measured.join(components, "id", "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")))
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_WEIGHT = 8_000_000
+BLOCK_WEIGHT = 16_000_000
 KEY = "group long, block long, part long"
 
 
