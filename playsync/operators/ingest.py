@@ -114,13 +114,6 @@ def filter_item_type(raw_items: DataFrame, item_type: str) -> DataFrame:
     return raw_items.filter(F.col("item_type") == item_type)
 
 
-def fill_defaults(raw_items: DataFrame) -> DataFrame:
-    """Absent or null wire values become '', 0 or false (provider IDs stay as they are)."""
-    return raw_items.fillna({"item_id": "", "item_name": "", "series_name": "", "season_name": "",
-                             "runtime_ticks": 0, "position_ticks": 0, "played_percentage": 0.0,
-                             "play_count": 0, "is_favorite": False, "played": False})
-
-
 def normalize_movies(raw_items: DataFrame) -> DataFrame:
     """Raw movie rows (from read_item_pages) as cache columns, one row per raw row.
 
@@ -229,8 +222,8 @@ def scan_completeness(scan_log: DataFrame, pages: DataFrame) -> DataFrame:
                 F.count_if(F.col("start_index") % F.col("scan_page_size") != 0).alias("off_grid"),
                 F.count_if((F.col("start_index") < F.col("max_start"))
                            & ((F.col("n_items") != F.col("scan_page_size"))
-                              | (F.col("start_index") + F.col("n_items") >= F.col("total"))
-                              | F.col("total").isNull())).alias("bad_inner"),
+                              | F.coalesce(F.col("start_index") + F.col("n_items") >= F.col("total"), F.lit(False)))
+                           ).alias("bad_inner"),
                 F.max(F.when(F.col("start_index") == F.col("max_start"),
                              (F.col("n_items") < F.col("scan_page_size"))
                              | (F.col("start_index") + F.col("n_items") >= F.col("total")))).alias("last_ends"),

@@ -92,13 +92,13 @@ def missing_titles(item_cache: DataFrame, media_servers: DataFrame) -> DataFrame
     return out.filter(F.col("missing") > 0)
 
 
-def distinct_titles_approx(item_cache: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct titles per account (HyperLogLog++ sketches).
+def distinct_titles_approx(item_cache: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct titles per account (HyperLogLog sketches, exact for small counts).
 
     Repeats and copies of a title hash to the same value, so they never add
     to the estimate; sketches merge on every map task before the shuffle.
     """
     keyed = with_match_keys(item_cache)
     return (keyed.groupBy("account_id")
-            .agg(F.approx_count_distinct(F.concat_ws("\u0001", "item_type", "match_key"), rsd)
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat_ws("\u0001", "item_type", "match_key"), precision))
                  .alias("titles")))

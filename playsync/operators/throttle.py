@@ -28,7 +28,7 @@ from playsync.session import ship_code_by_value
 from playsync.sources.webhooks import distinct_requests, read_triggers
 
 COOLDOWN_SECONDS = 30
-_BUCKET_MICROS = 3600 * 1_000_000
+_BUCKET_SECONDS = 3600
 
 DECISION_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
@@ -92,8 +92,10 @@ def _fold_partition(cooldown_micros: int):
 def burst_starts(triggers: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS) -> DataFrame:
     """Triggers with ``burst`` = the (ts_micros, event_id) of the burst they belong to."""
     cd = cooldown_seconds * 1_000_000
+    # At least one cooldown wide, so a trigger within the cooldown lies at most one bucket back.
+    width = max(_BUCKET_SECONDS, cooldown_seconds) * 1_000_000
     t = (triggers.select("event_id", "account_id", F.unix_micros("ts").alias("ts_micros"))
-         .withColumn("bucket", F.floor(F.col("ts_micros") / _BUCKET_MICROS)))
+         .withColumn("bucket", F.floor(F.col("ts_micros") / width)))
     in_bucket = Window.partitionBy("account_id", "bucket").orderBy("ts_micros", "event_id")
     bucket_last = t.groupBy("account_id", "bucket").agg(F.max("ts_micros").alias("_prev_bucket_last"))
     prev = bucket_last.withColumn("bucket", F.col("bucket") + 1)

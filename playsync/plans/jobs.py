@@ -239,16 +239,17 @@ def update_requests(spark: SparkSession, root: str) -> DataFrame:
 def mark_played_requests(spark: SparkSession, root: str) -> DataFrame:
     """Mark-as-played writes for every planned target whose donor finished the item.
 
-    Finished means a donor progress of 90 percent or more.
+    A finished item has a play date but neither progress nor a position: servers
+    clear both once it has been played to the end.
     """
-    plan = _plan(spark, root).filter(F.col("watched_progress") >= 90.0)
+    plan = _plan(spark, root).filter("watched_date > 0 and watched_progress = 0 and watched_position_ticks = 0")
     return delivery.mark_played_requests(plan, _resolved(spark, root))
 
 
 def push_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Every planned write through the dry-run transport, which validates without sending."""
+    """Every planned write with its outcome; without a transport none is sent, and ``ok`` is false."""
     requests = delivery.update_requests(_plan(spark, root), _resolved(spark, root))
-    return delivery.push_updates(requests, delivery.validating_sender)
+    return delivery.push_updates(requests)
 
 
 def gate_failed_scans(spark: SparkSession, root: str) -> DataFrame:

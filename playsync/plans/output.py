@@ -5,44 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playsync.operators.joins import keep_for_reuse, lookup_join
 from playsync.session import run_folder
 
-# Target rows per output file when a table is written one folder per key.
-ROWS_PER_FILE = 200_000
-_FILE = "_file_slot"
-
-
-def sized_by_key(df: DataFrame, key: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Repartition so that each key value is written as ceil(rows / rows_per_file) files.
-
-    A small key gets one file and a hot key is spread over several tasks,
-    instead of every task writing a small file for every key it holds.
-    """
-    slots = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-             .select(key, F.greatest(F.lit(1), F.ceil(F.col("_rows") / rows_per_file)).alias("_slots")))
-    slotted = lookup_join(df, slots, [key], "inner")
-    slotted = slotted.withColumn(_FILE, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_slots")))
-    return slotted.repartition(key, _FILE).drop(_FILE, "_slots")
-
 
 def write_version(df: DataFrame, name: str, partition_by: str | None = None,
                   path: str | None = None, mode: str = "errorifexists", fmt: str = "parquet") -> DataFrame:
     """Write ``df`` as a new table version (Parquet, or ``fmt``) and return the written rows.
 
     Readers switch to the new folder only once the write has committed, so
-    the whole table changes at once.  The rows are persisted while written,
-    so the returned DataFrame does not recompute them (a lost block is
-    recomputed from its lineage).
+    the whole table changes at once.  The returned DataFrame reads that folder.
+    Written one folder per key, a large key is split over several files and
+    small ones are merged into one task.
     """
     target = path or run_folder(df.sparkSession, name)
-    kept = keep_for_reuse(df)
-    out = sized_by_key(kept, partition_by) if partition_by else kept
-    writer = out.write.mode(mode)
+    writer = (df.hint("rebalance", F.col(partition_by)) if partition_by else df).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.format(fmt).save(target)
-    return kept
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(target).select(*df.columns)
 
 
 def append_to(df: DataFrame, path: str) -> None:

@@ -88,7 +88,7 @@ def fetch_first_pages(scans: DataFrame, fetch: Fetch) -> DataFrame:
         for batch in batches:
             rows = []
             for scan in batch.itertuples(index=False):
-                size = min(max(int(scan.page_size), MIN_PAGE_SIZE), MAX_PAGE_SIZE)
+                size = int(scan.page_size)
                 start = 0
                 while True:
                     status, body = _call(fetch, scan.server, scan.item_type, start, size, not scan.is_full)
@@ -115,8 +115,12 @@ def fetch_pages(scans: DataFrame, fetch: Fetch) -> DataFrame:
     page_size (as chosen by ``choose_scan_mode`` plus an id).  The remaining
     offsets of a full scan come from its first page's TotalRecordCount and
     are fetched as independent rows; a failed first page ends its scan.
+    Servers serve 25 to 1000 items a page; another page size raises ValueError.
     """
     ship_code_by_value()
+    served = F.coalesce(F.col("page_size").between(MIN_PAGE_SIZE, MAX_PAGE_SIZE), F.lit(False))
+    if not scans.filter(~served).isEmpty():
+        raise ValueError(f"page_size must be from {MIN_PAGE_SIZE} to {MAX_PAGE_SIZE}")
     first = fetch_first_pages(scans, fetch).persist()
     totals = (first.join(scans.filter("is_full").select("scan_id"), "scan_id", "left_semi")
               .filter(F.col("status") == 200)
@@ -139,12 +143,3 @@ def fetch_pages(scans: DataFrame, fetch: Fetch) -> DataFrame:
     more = rest.select("scan_id", "account_id", "server", "item_type", "start_index", "page_size").mapInPandas(
         run, PAGE_SCHEMA)
     return first.unionByName(more)
-
-
-def union_servers(frames: dict[str, DataFrame]) -> DataFrame:
-    """Rows from several servers in one table, each tagged with its server name."""
-    tagged = [df.withColumn("server", F.lit(name)) for name, df in frames.items()]
-    out = tagged[0]
-    for df in tagged[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out

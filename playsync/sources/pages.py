@@ -65,7 +65,6 @@ PAGE_SCHEMA = T.StructType([
 
 PAGE_KEY = ["scan_id", "start_index"]
 
-REJECT_REASONS = ("no_answer", "status", "malformed", "bad_date")
 
 
 def parse_page_body(body: Column) -> Column:

@@ -37,7 +37,7 @@ from playsync.functions.dates import played_instant
 from playsync.operators.ingest import ingest_rows, scan_outcomes
 from playsync.operators.joins import release_lookups
 from playsync.sources.pages import LandedPages, page_summary
-from playsync.streaming.common import landed_stream
+from playsync.streaming.common import landed_stream, path_exists
 from playsync.tables import ITEM_COLUMNS, ITEM_KEY, distinct_items
 
 _SRC = ["_src_started", "_src_scan"]
@@ -51,10 +51,9 @@ LOG_SCHEMA = T.StructType([
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # nothing written yet
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 class LandedPagesFromSummary(LandedPages):
@@ -183,11 +182,8 @@ def start_cache_stream(spark: SparkSession, source: str, page_schema: T.StructTy
 
 def _previous_cache(spark: SparkSession, state_dir: str, batch_id: int, item_cache: DataFrame) -> DataFrame:
     """The newest cache version written before ``batch_id``, else the starting cache."""
-    try:
+    if path_exists(spark, f"{state_dir}/cache"):
         versions = spark.read.parquet(f"{state_dir}/cache")
-    except Exception:
-        versions = None
-    if versions is not None:
         before = versions.filter(F.col("v") < batch_id)
         latest = before.agg(F.max("v")).first()[0]
         if latest is not None:

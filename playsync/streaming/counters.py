@@ -27,7 +27,7 @@ def start_call_stats_stream(spark: SparkSession, source: str, schema, table: str
     counters = call_counters(calls)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{table}/batch={batch_id:012d}")
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id:012d}")
 
     writer = (counters.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))

@@ -22,6 +22,7 @@ from playsync.operators.delivery import update_requests
 from playsync.operators.joins import lookup_join
 from playsync.operators.reconcile import plan_updates
 from playsync.streaming.cache import start_cache_stream
+from playsync.streaming.common import path_exists
 from playsync.tables import ITEM_KEY
 
 REQUEST_SCHEMA = T.StructType([
@@ -36,10 +37,9 @@ REQUEST_SCHEMA = T.StructType([
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # nothing written yet
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def start_sync_stream(spark: SparkSession, source: str, page_schema: T.StructType, scan_log: DataFrame,
@@ -78,11 +78,10 @@ def start_sync_stream(spark: SparkSession, source: str, page_schema: T.StructTyp
 
 
 def _previous_cursors(spark: SparkSession, state_dir: str, batch_id: int, sync_cursors: DataFrame) -> DataFrame:
-    try:
+    latest = None
+    if path_exists(spark, f"{state_dir}/cursors"):
         versions = spark.read.parquet(f"{state_dir}/cursors")
         latest = versions.filter(F.col("v") < batch_id).agg(F.max("v")).first()[0]
-    except Exception:
-        latest = None
     if latest is None:
         return sync_cursors.dropDuplicates(["server", "item_type"]).select("server", "item_type", "last_sync")
     return spark.read.parquet(f"{state_dir}/cursors/v={latest:012d}")

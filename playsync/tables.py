@@ -50,8 +50,3 @@ def distinct_items(items: DataFrame) -> DataFrame:
     columns spreads even a hot server evenly.
     """
     return items.dropDuplicates(ITEM_KEY)
-
-
-def distinct_by(df: DataFrame, *cols: str) -> DataFrame:
-    """Drop rows repeated under a key whose repeats are identical copies."""
-    return df.dropDuplicates(list(cols))

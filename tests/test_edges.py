@@ -10,11 +10,12 @@ import json
 
 import pytest
 
-
 from playsync.operators import reconcile
 from playsync.operators.delivery import push_updates
+from playsync.operators.matching import distinct_titles_approx
 from playsync.operators.throttle import throttle_decisions
 from playsync.sources.pages import page_rejects, read_item_pages
+from playsync.streaming.common import path_exists
 from playsync.tables import ITEM_SCHEMA
 
 PAGE_COLS = "scan_id bigint, account_id bigint, server string, item_type string, start_index bigint, " \
@@ -131,3 +132,31 @@ def test_plan_keeps_python_out_and_combines_before_shuffle(spark):
     text = reconcile.plan_updates(df)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in text and "ArrowEvalPython" not in text
     assert "partial_min" in text  # each server's best copy is combined on the map side
+
+
+def test_cooldowns_longer_than_an_hour(spark):
+    minutes = [0, 70, 119, 121, 240, 241, 600]
+    rows = [(k, 1, dt.datetime(2026, 1, 1) + dt.timedelta(minutes=m)) for k, m in enumerate(minutes)]
+    triggers = spark.createDataFrame(rows, "event_id bigint, account_id bigint, ts timestamp")
+    got = {minutes[r.event_id] for r in throttle_decisions(triggers, cooldown_seconds=7200).collect() if r.accepted}
+    assert got == {0, 121, 241, 600}
+
+
+def test_without_a_transport_nothing_counts_as_sent(spark):
+    requests = spark.createDataFrame([("a", "Movie", "1", "/p", "{}")],
+                                     "server string, item_type string, local_id string, path string, body string")
+    (row,) = push_updates(requests).collect()
+    assert (row.status, row.ok, row.error) == (None, False, "not_sent")
+
+
+def test_small_title_counts_are_exact(spark):
+    rows = [(f"s{k % 3}", account, "Movie", f"{account}-{k}", "", "", "", 1000 * account + k % account, None, None, 1, 0, 0.0, 0,
+             False, 1) for account in range(1, 20) for k in range(2 * account)]
+    got = {r.account_id: r.titles for r in distinct_titles_approx(spark.createDataFrame(rows, ITEM_SCHEMA)).collect()}
+    assert got == {account: account for account in range(1, 20)}
+
+
+def test_only_a_missing_folder_is_empty_state(spark, tmp_path):
+    assert not path_exists(spark, f"{tmp_path}/none")
+    spark.range(1).write.parquet(f"{tmp_path}/state/v=1")
+    assert path_exists(spark, f"{tmp_path}/state")

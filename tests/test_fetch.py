@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from playsync.operators.ingest import ingest_catalog_pages
-from playsync.sources.fetch import fetch_pages, union_servers
+from playsync.sources.fetch import fetch_pages
 
 # A made-up catalogue of 60 movies on server 'a', played one a day; newest first when asked.
 CATALOGUE = [{"Name": f"m{i:02d}", "Id": f"id{i:02d}", "Type": "Movie", "RunTimeTicks": 10,
@@ -44,8 +46,11 @@ def test_full_and_delta_scans(spark):
     assert (2, 25) not in got
 
 
-def test_union_servers_tags_rows(spark):
-    a = spark.createDataFrame([("x",)], "local_id string")
-    b = spark.createDataFrame([("y",)], "local_id string")
-    got = sorted((r.server, r.local_id) for r in union_servers({"a": a, "b": b}).collect())
-    assert got == [("a", "x"), ("b", "y")]
+
+@pytest.mark.parametrize("size", [10, 2000, None])
+def test_page_sizes_no_server_serves_are_refused(spark, size):
+    scans = spark.createDataFrame([(1, 9, "a", "Movie", True, None, size)],
+                                  "scan_id bigint, account_id bigint, server string, item_type string, "
+                                  "is_full boolean, since bigint, page_size int")
+    with pytest.raises(ValueError):
+        fetch_pages(scans, fake_fetch)

@@ -1,7 +1,7 @@
 """The reconciliation rules on small catalogues built by the tests.
 
-Rows are invented for the tests: three servers dd, ez and pt hold one copy of
-a title each, and the target is dd.
+Rows are invented for the tests: three servers loft, barn and quay hold one copy
+of a title each, and the target is loft.
 """
 
 from __future__ import annotations
@@ -14,49 +14,49 @@ from playsync.operators import reconcile
 from playsync.operators.delivery import update_requests
 from playsync.tables import ITEM_SCHEMA
 
-JUN = 1749999600  # 2025-06-15T15:00:00Z
-JUL = 1752591600  # 2025-07-15T15:00:00Z
-PROGRESS, TICKS = 0.5, 12874613523
+EARLY = 1704186000  # 2024-01-02T09:00:00Z
+LATE = 1711962000  # 2024-04-01T09:00:00Z
+PROGRESS, TICKS = 37.5, 4200000000
 
 
-def item(server, local_id, date, plus=False, fav=False, item_type="Movie", name="The Matrix",
-         series="", season="", imdb=133093, tmdb=603, tvdb=None, runtime=5000, account=1):
+def item(server, local_id, date, plus=False, fav=False, item_type="Movie", name="Harbour Lights",
+         series="", season="", imdb=9100417, tmdb=88123, tvdb=None, runtime=5000, account=1):
     return (server, account, item_type, local_id, name, series, season, imdb, tmdb, tvdb, runtime,
             date, PROGRESS if plus else 0.0, TICKS if plus else 0, fav, 1760000000)
 
 
 def episode(server, local_id, date, plus=False, fav=False):
-    return item(server, local_id, date, plus, fav, item_type="Episode", name="Episode I",
-                series="Black Mirror", season="S01")
+    return item(server, local_id, date, plus, fav, item_type="Episode", name="The Tide Table",
+                series="Lock Keepers", season="Season 2")
 
 
-def plan_for(spark, rows, target="dd"):
+def plan_for(spark, rows, target="loft"):
     df = spark.createDataFrame(rows, ITEM_SCHEMA)
     return [r.asDict() for r in reconcile.plan_updates(df).filter(f"server = '{target}'").collect()]
 
 
 CASES = [
-    # (dd, ez, pt) as (date, plus, fav); expected donor or None
+    # (loft, barn, quay) as (date, plus, fav); expected donor or None
     ("nothing played", [(0, False, False), (0, False, False), (0, False, False)], None),
-    ("played on one other server", [(0, False, False), (JUN, True, True), (0, False, False)], "ez"),
-    ("played only on the target", [(JUN, True, False), (0, False, False), (0, False, False)], None),
-    ("another server is newest", [(JUN, False, False), (JUL, True, True), (JUN, False, False)], "ez"),
-    ("the target is newest", [(JUL, False, False), (JUN, True, False), (JUN, False, False)], None),
-    ("same date, other progress", [(JUN, False, False), (JUN, True, False), (JUN, False, False)], None),
+    ("played on one other server", [(0, False, False), (EARLY, True, True), (0, False, False)], "barn"),
+    ("played only on the target", [(EARLY, True, False), (0, False, False), (0, False, False)], None),
+    ("another server is newest", [(EARLY, False, False), (LATE, True, True), (EARLY, False, False)], "barn"),
+    ("the target is newest", [(LATE, False, False), (EARLY, True, False), (EARLY, False, False)], None),
+    ("same date, other progress", [(EARLY, False, False), (EARLY, True, False), (EARLY, False, False)], None),
 ]
 
 
 @pytest.mark.parametrize("make", [item, episode], ids=["movie", "episode"])
 @pytest.mark.parametrize("label,states,donor", CASES, ids=[c[0] for c in CASES])
 def test_three_server_cases(spark, make, label, states, donor):
-    rows = [make(s, str(i + 1), *state) for i, (s, state) in enumerate(zip(["dd", "ez", "pt"], states))]
+    rows = [make(s, f"copy{i}", *state) for i, (s, state) in enumerate(zip(["loft", "barn", "quay"], states))]
     got = plan_for(spark, rows)
     if donor is None:
         assert got == []
         return
     (row,) = got
-    src = dict(zip(["dd", "ez", "pt"], states))[donor]
-    assert row["local_id"] == "1" and row["source_server"] == donor
+    src = dict(zip(["loft", "barn", "quay"], states))[donor]
+    assert row["local_id"] == "copy0" and row["source_server"] == donor
     assert (row["watched_date"], row["watched_progress"], row["watched_position_ticks"], row["is_favorite"]) == (
         src[0], PROGRESS if src[1] else 0.0, TICKS if src[1] else 0, src[2])
 
@@ -123,11 +123,11 @@ def test_applying_the_plan_twice_settles(spark):
 
 
 def test_payload_says_played_with_zero_count(spark):
-    rows = [item("a", "1", 0), item("b", "2", JUN, plus=True)]
+    rows = [item("a", "1", 0), item("b", "2", EARLY, plus=True)]
     plan = reconcile.plan_updates(spark.createDataFrame(rows, ITEM_SCHEMA))
     users = spark.createDataFrame([("a", "u1")], "server string, user_id string")
     (req,) = update_requests(plan, users).collect()
     assert req.path == "/Users/u1/Items/1/UserData"
-    assert json.loads(req.body) == {"IsFavorite": False, "PlaybackPositionTicks": TICKS, "PlayedPercentage": 0.5,
-                                    "PlayCount": 0, "LastPlayedDate": "2025-06-15T15:00:00Z", "Played": True,
+    assert json.loads(req.body) == {"IsFavorite": False, "PlaybackPositionTicks": TICKS, "PlayedPercentage": 37.5,
+                                    "PlayCount": 0, "LastPlayedDate": "2024-01-02T09:00:00Z", "Played": True,
                                     "Key": "", "ItemId": ""}
