@@ -6,7 +6,10 @@ words in which two sketches differ is at most the size of the sets' symmetric
 difference.  A similarity threshold bounds that difference by ``D``; sketches of
 ``D + 1 + s`` words of linked documents therefore agree in at least ``s + 1``
 words (pigeonhole), and they still share one if each leaves out the ``s`` words
-that stand for fewest n-grams.  Sketches are built per size band, since ``D``
+that come first in an order both agree on.  Those that stand for fewest rare
+n-grams come first, so that a passage many documents hold makes no candidates.
+Which n-grams are common is learned from a sample; that choice affects only the
+number of candidates, never the result.  Sketches are built per size band, since ``D``
 grows with the sets.
 
 Sharing a word makes documents candidates.  Candidates are compared first by the
@@ -26,10 +29,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playsync.llm.components import connected_components
-from playsync.llm.linking import link_in_groups, spread
+from playsync.llm.linking import link_in_groups, lookup, spread
 
 BAND_RATIO = 1.6
 MEMO_WORDS = 500_000
+SAMPLE_DOCUMENTS = 5_000
 
 
 class Shingler:
@@ -78,10 +82,13 @@ def bands_of(size: int, percent: int) -> tuple[list[int], int, int]:
     return edges, bisect_right(edges, -(-size * percent // 100)) - 1, bisect_right(edges, size) - 1
 
 
-def sketch_words(grams: np.ndarray, percent: int) -> np.ndarray:
+def sketch_words(grams: np.ndarray, percent: int, common: np.ndarray | None = None) -> np.ndarray:
     """The sketch words under which a document meets all documents it may link with."""
     size = len(grams)
     edges, first, last = bands_of(size, percent)
+    rare = np.ones(size, np.int64)
+    if common is not None and len(common):
+        rare -= common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] == grams
     out = []
     for band in range(first, last + 1):
         # The smaller of two linked documents has fewer than edges[band + 1] n-grams.
@@ -92,7 +99,7 @@ def sketch_words(grams: np.ndarray, percent: int) -> np.ndarray:
         place = ((grams >> np.uint64(32)) * np.uint64(words)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(place, prepend=np.uint64(words)))
         parity = np.bitwise_xor.reduceat(grams, starts)
-        held = np.diff(starts, append=size)
+        held = np.add.reduceat(rare, starts)
         place = place[starts]
         empty = words - len(starts)
         if spare > empty:
@@ -108,6 +115,22 @@ def sketch_words(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def common_grams(texts: DataFrame, n: int, documents: int = SAMPLE_DOCUMENTS, least: int = 3) -> np.ndarray:
+    """Sorted hashes of the n-grams that at least ``least`` of about ``documents`` sampled texts hold."""
+    share = max(1, texts.count() // documents)
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = Shingler(n)
+        for batch in batches:
+            found = [shingles(t.as_py()) for t in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["gram"])
+
+    chosen = texts.select("text").filter(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
+    found = (chosen.mapInArrow(grams, "gram long").groupBy("gram").count().filter(F.col("count") >= least)
+             .select("gram").toArrow())
+    return np.sort(found.column("gram").to_numpy().view(np.uint64))
+
+
 def linked_texts(n: int, percent: int) -> Callable[[pa.Array], np.ndarray]:
     """Labels the components of a block of texts, comparing n-gram sets exactly."""
 
@@ -152,6 +175,9 @@ def jaccard_components(docs: DataFrame, n: int = 4, percent: int = 85, id_col: s
     """
     narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
 
+    spark = docs.sparkSession
+    common = spark.sparkContext.broadcast(common_grams(narrow.filter("text is not null"), n))
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler(n)
         for batch in batches:
@@ -159,7 +185,7 @@ def jaccard_components(docs: DataFrame, n: int = 4, percent: int = 85, id_col: s
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 grams = shingles(text.as_py())
                 if len(grams):
-                    words.append(sketch_words(grams, percent))
+                    words.append(sketch_words(grams, percent, common.value))
                     ids.append(np.full(len(words[-1]), doc_id, np.int64))
             ids, words = np.concatenate(ids), np.concatenate(words)
             # Pre-aggregation: of the documents here that share a word, one goes on;
@@ -194,7 +220,7 @@ def jaccard_components(docs: DataFrame, n: int = 4, percent: int = 85, id_col: s
     # From here on only documents with a candidate matter, and only those of like size meet.
     members = (groups.join(measured, "id").select("group", "id", "weight", F.explode("bands").alias("band"))
                .select(F.xxhash64("group", "band").alias("group"), "id", "weight"))
-    texts = narrow.filter("text is not null").join(groups.select("id"), "id").select("id", F.col("text").alias("payload"))
+    texts = narrow.filter("text is not null").join(lookup(groups.select("id")), "id").select("id", F.col("text").alias("payload"))
     edges = link_in_groups(members, texts, linked_texts(n, percent))
     components = connected_components(edges)
     return (measured.join(components, "id", "left")

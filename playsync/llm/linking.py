@@ -24,6 +24,14 @@ BLOCK_WEIGHT = 16_000_000
 KEY = "group long, block long, part long"
 
 
+def lookup(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """A checkpointed list of ids, marked for broadcast when it has at most ``most`` rows.
+
+    Joined that way, the other side is not shuffled; a longer list is joined by a shuffle.
+    """
+    return F.broadcast(ids) if ids.limit(most + 1).count() <= most else ids
+
+
 def spread(count: int, neighbours: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
     """Component numbers of ``count`` rows.
 
