@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -208,7 +209,7 @@ def jaccard_components(docs: DataFrame, n: int = 4, percent: int = 85, id_col: s
             sizes = [len(shingles(t.as_py())) for t in batch.column(1)]
             bands = [list(range(first, last + 1)) if size else [] for size in sizes
                      for _, first, last in [bands_of(size, percent)]]
-            weight = pa.compute.binary_length(batch.column(1)).cast(pa.int64())
+            weight = pc.binary_length(batch.column(1)).cast(pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), weight,
                                               pa.array(bands, pa.list_(pa.int32()))], ["id", "n_shingles", "weight", "bands"])
 

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,7 +82,7 @@ class ByteBpe:
 
 def balanced(batch: pa.RecordBatch, text_column: int = 1) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices of about ``BATCH_BYTES`` of text each."""
-    sizes = pa.compute.binary_length(batch.column(text_column)).fill_null(0).to_numpy(zero_copy_only=False)
+    sizes = pc.binary_length(batch.column(text_column)).fill_null(0).to_numpy(zero_copy_only=False)
     share = np.cumsum(sizes) // BATCH_BYTES
     edges = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), batch.num_rows]
     for start, end in zip(edges, edges[1:]):
@@ -103,7 +104,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
             for batch in balanced(whole):
                 texts = batch.column(1)
                 tokens = [len(tokenizer.ids(text)) if text else 0 for text in texts.to_pylist()]
-                sizes = pa.compute.binary_length(texts).fill_null(0).cast(pa.int64())
+                sizes = pc.binary_length(texts).fill_null(0).cast(pa.int64())
                 yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(tokens, pa.int64())],
                                                  ["id", "n_bytes", "n_tokens"])
 
