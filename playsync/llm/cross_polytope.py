@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,7 +97,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95, tables: int = 6, h
 
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, lengths = batch.column(0).to_numpy(), pa.compute.list_value_length(batch.column(1)).to_numpy()
+            ids, lengths = batch.column(0).to_numpy(), pc.list_value_length(batch.column(1)).to_numpy()
             for length in np.unique(lengths).tolist():
                 chosen = np.flatnonzero(lengths == length)
                 units = unit(matrix(batch.column(1).take(pa.array(chosen))))
