@@ -52,7 +52,9 @@ class PieceLattice:
         self.pieces = [processor.id_to_piece(i) for i in range(size)]
         self.n_best = n_best
         self._byte = {int(self.pieces[i][3:5], 16): i for i in range(size) if processor.is_byte(i)}
-        self._value = {i: b for b, i in self._byte.items()}
+        values = {i: b for b, i in self._byte.items()}
+        self._shown = [bytes([values[i]]) if i in values else piece.replace(SPACE, " ").encode()
+                       for i, piece in enumerate(self.pieces)]
         self._score = {self.pieces[i]: (processor.get_score(i), i) for i in range(size)
                        if not (processor.is_byte(i) or processor.is_control(i) or processor.is_unknown(i)
                                or processor.is_unused(i))}
@@ -119,7 +121,8 @@ class PieceLattice:
         """Up to N segmentations (score, ids) of the whole text, best first."""
         if not text:
             return [(0.0, [])]
-        words = [self.word(w) for w in _WORDS.findall(" " + text)]
+        memo = self._memo
+        words = [memo.get(w) or self.word(w) for w in _WORDS.findall(" " + text)]
         total = sum(w[0][0] for w in words)
         # The N best paths differ from the best in at most N - 1 words: those that lose least.
         open_words = nsmallest(self.n_best - 1, ((w[0][0] - w[1][0], k) for k, w in enumerate(words) if len(w) > 1))
@@ -127,21 +130,21 @@ class PieceLattice:
         choices = nsmallest(self.n_best, (
             (sum(words[k][0][0] - words[k][c][0] for k, c in zip(places, pick)), pick)
             for pick in itertools.product(*(range(len(words[k])) for k in places))))
+        # All N paths are the best one with a few words' ids replaced, last word first.
+        firsts = [w[0][1] for w in words]
+        best = list(itertools.chain.from_iterable(firsts))
+        starts = {k: sum(map(len, firsts[:k])) for k in places}
         out = []
         for loss, pick in choices:
-            chosen = dict(zip(places, pick))
-            out.append((total - loss, [i for k, w in enumerate(words) for i in w[chosen.get(k, 0)][1]]))
+            ids = best.copy()
+            for k, choice in sorted(zip(places, pick), reverse=True):
+                ids[starts[k]:starts[k] + len(firsts[k])] = words[k][choice][1]
+            out.append((total - loss, ids))
         return out
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` stand for."""
-        out = bytearray()
-        for i in ids:
-            if i in self._value:
-                out.append(self._value[i])
-            else:
-                out += self.pieces[i].replace(SPACE, " ").encode()
-        return out.decode(errors="replace")[1:]
+        return b"".join(map(self._shown.__getitem__, ids)).decode(errors="replace")[1:]
 
 
 def encode_nbest(docs: DataFrame, model: bytes, n_best: int = 3, id_col: str = "doc_id", text_col: str = "text",
