@@ -78,7 +78,7 @@ def delta_scan_items(scan_log: DataFrame, pages: DataFrame) -> DataFrame:
     play instant (microseconds), NULL for an absent date or the zero time.
     """
     plan = delta_scan_plan(scan_log, pages)
-    items = (page_items(pages)
+    items = (page_items(pages, of_good_scans=True)
              .select("scan_id", "server", "item_type", "start_index", "pos", "item_id", "last_played")
              .dropDuplicates(["scan_id", "start_index", "pos"]))
     d = F.coalesce(played_instant("last_played"), _zero_instant())
@@ -162,7 +162,7 @@ def ingest_rows(pages: DataFrame, scan_log: DataFrame) -> DataFrame:
     good = (scan_outcomes(scan_log, pages).filter("good")
             .select("scan_id", *scan_cols))
     scans = good.join(delta_scan_plan(scan_log, pages), "scan_id", "left")
-    items = lookup_join(page_items(pages).drop("server", "item_type", "account_id"),
+    items = lookup_join(page_items(pages, of_good_scans=True).drop("server", "item_type", "account_id"),
                         scans, ["scan_id"], "inner")
     d = F.coalesce(played_instant("last_played"), _zero_instant())
     items = items.filter(F.col("is_full") | _kept_by_delta_rule(d))

@@ -24,13 +24,6 @@ _SALT = "_lookup_salt"
 _persisted: list[DataFrame] = []
 
 
-def keep_for_reuse(df: DataFrame) -> DataFrame:
-    """Persist ``df`` for reuse by several jobs of one plan; released with the lookups."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _persisted.append(kept)
-    return kept
-
-
 def release_lookups() -> None:
     """Unpersist the lookup sides persisted so far (a long-running stream calls
     this after each micro-batch; a DataFrame still using one recomputes it)."""

@@ -14,9 +14,9 @@ a very large number of rows never lands in one task:
 2. per title, the best and runner-up servers among those rows (at most one
    row per server of the account reaches this step) and the title's copies;
 3. every row joins its title's best and runner-up; a row on the best
-   donor's own server takes the runner-up instead.  Rows of very large
-   titles get their donors from a lookup of those few titles and bypass
-   the shuffle join, so the join never gathers a hot title in one task.
+   donor's own server takes the runner-up instead.  Adaptive execution splits
+   a title with very many rows over several tasks of this join: nothing after
+   it needs the join's partitioning, and the donor side has one row a title.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playsync.operators.joins import keep_for_reuse, lookup_join
+from playsync.operators.joins import lookup_join
 from playsync.operators.matching import TITLE_KEY, with_match_keys
 from playsync.tables import ITEM_COLUMNS, ITEM_KEY, distinct_items
 
@@ -41,89 +41,60 @@ def is_newer(remote: Column, local: Column) -> Column:
     return (remote > F.coalesce(local, F.lit(0))) & (remote > 0)
 
 
-# A title with more cached rows than this is joined through a broadcast of
-# the hot titles; there are at most (all rows / HOT_TITLE_ROWS) of them.
-HOT_TITLE_ROWS = 1_000_000
-
-
-def best_per_server(keyed: DataFrame) -> DataFrame:
-    """Each server's best played copy of each title, and its number of copies.
+def best_per_server(played: DataFrame) -> DataFrame:
+    """Each server's best played copy of each title.
 
     Ordering inside a server: greatest watched_date, then lowest local_id.
     The record is packed into a struct whose field order is that ordering,
-    so ``min`` picks it; unplayed copies only count towards ``copies``.
+    so ``min`` picks it.
     """
     rec = F.struct((-F.col("watched_date")).alias("neg_date"), "local_id", *_STATE)
-    return (keyed.groupBy(*TITLE_KEY, "server")
-            .agg(F.min(F.when(F.col("watched_date") > 0, rec)).alias("rec"),
-                 F.count(F.lit(1)).alias("server_copies"))
-            .select(*TITLE_KEY, "server", "server_copies", "rec.*"))
+    return played.groupBy(*TITLE_KEY, "server").agg(F.min(rec).alias("rec")).select(*TITLE_KEY, "server", "rec.*")
 
 
 def best_two_servers(per_server: DataFrame) -> DataFrame:
-    """Per title, the best donor record, the best one from another server, and the copies.
+    """Per title, the best donor record and the best one from another server.
 
     Input holds at most one row per server and title, so each window
     partition is bounded by the number of servers in the account.
     """
-    order = Window.partitionBy(*TITLE_KEY).orderBy(F.col("neg_date").asc_nulls_last(), "server", "local_id")
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    order = Window.partitionBy(*TITLE_KEY).orderBy("neg_date", "server", "local_id")
     rec = F.struct("server", "local_id", *_STATE)
-    played = F.col("neg_date").isNotNull()
-    ranked = (per_server.withColumn("rn", F.row_number().over(order))
-              .withColumn("copies", F.sum("server_copies").over(whole)))
+    ranked = per_server.withColumn("rn", F.row_number().over(order)).filter("rn <= 2")
     return (ranked.groupBy(*TITLE_KEY)
-            .agg(F.max(F.when((F.col("rn") == 1) & played, rec)).alias("best"),
-                 F.max(F.when((F.col("rn") == 2) & played, rec)).alias("second"),
-                 F.max("copies").alias("copies")))
+            .agg(F.max(F.when(F.col("rn") == 1, rec)).alias("best"),
+                 F.max(F.when(F.col("rn") == 2, rec)).alias("second")))
 
 
-def plan_from_keyed(keyed: DataFrame, unique: bool = False, hot_title_rows: int = HOT_TITLE_ROWS) -> DataFrame:
+def plan_from_keyed(keyed: DataFrame, unique: bool = False) -> DataFrame:
     """The plan over item rows that already carry ``match_key``.
 
-    Every row meets its title's best and runner-up donors.  Titles with more
-    than ``hot_title_rows`` rows are few by construction; their rows take
-    their donors from a broadcast (or salted) lookup and enter the shuffle
-    join under a key of their own, so no title sends more than
-    ``hot_title_rows`` rows to one task.  ``unique`` says the rows are
-    already one per (server, item_type, local_id); otherwise identical
-    repeats are removed from the plan rows.
+    Every row of a title that was played somewhere meets the title's best and
+    runner-up donors.  ``unique`` says the rows are already one per (server,
+    item_type, local_id); otherwise identical repeats are removed on the few
+    columns the join needs.
     """
-    # The size check of the hot titles and the join both read the donors:
-    # keep them so the items are aggregated once.
-    donors = keep_for_reuse(best_two_servers(best_per_server(keyed)))
-    hot = (donors.filter(F.col("copies") > hot_title_rows)
-           .select(*TITLE_KEY, F.lit(True).alias("_hot"), F.col("best").alias("_hbest"),
-                   F.col("second").alias("_hsecond")))
-    cold = (donors.filter((F.col("copies") <= hot_title_rows) & F.col("best").isNotNull())
-            .select("account_id", "item_type", F.col("match_key").alias("_jk"), "best", "second"))
+    donors = best_two_servers(best_per_server(keyed.filter(F.col("watched_date") > 0)))
     local = keyed.select(*TITLE_KEY, "server", "local_id", F.col("watched_date").alias("old_watched_date"))
-    tagged = lookup_join(local, hot, TITLE_KEY, "left", salt_cols=["server", "local_id"])
-    tagged = tagged.withColumn("_jk", F.when(F.col("_hot").isNull(), F.col("match_key"))
-                               .otherwise(F.concat(F.lit("\u0000hot\u0000"), F.col("server"), F.lit("\u0000"),
-                                                   F.col("local_id"))))
-    joined = tagged.join(cold, ["account_id", "item_type", "_jk"], "left")
-    best = F.coalesce(F.col("_hbest"), F.col("best"))
-    second = F.coalesce(F.col("_hsecond"), F.col("second"))
-    donor = F.when(best["server"] != F.col("server"), best).otherwise(second)
-    plan = (joined.withColumn("d", donor)
-            .filter(F.col("d").isNotNull() & is_newer(F.col("d.watched_date"), F.col("old_watched_date")))
+    joined = (local if unique else local.distinct()).join(donors, TITLE_KEY)
+    donor = F.when(F.col("best.server") != F.col("server"), F.col("best")).otherwise(F.col("second"))
+    return (joined.withColumn("d", donor)
+            .filter(is_newer(F.col("d.watched_date"), F.col("old_watched_date")))
             .select("account_id", "server", "item_type", "local_id", "match_key",
                     F.col("d.server").alias("source_server"),
                     F.col("d.local_id").alias("source_local_id"),
                     "old_watched_date",
                     *[F.col(f"d.{c}").alias(c) for c in _STATE]))
-    return plan if unique else plan.dropDuplicates(ITEM_KEY)
 
 
-def plan_updates(items: DataFrame, unique: bool = False, hot_title_rows: int = HOT_TITLE_ROWS) -> DataFrame:
+def plan_updates(items: DataFrame, unique: bool = False) -> DataFrame:
     """For every cached copy of a title, the newer state another server holds.
 
     One row per target (server, item_type, local_id) with the donor's server,
     local_id and state, and the target's old watched_date.  A title is never
     added to a server lacking it, and each local copy is updated separately.
     """
-    return plan_from_keyed(with_match_keys(items), unique, hot_title_rows)
+    return plan_from_keyed(with_match_keys(items), unique)
 
 
 def _target_account(items: DataFrame, target: str) -> DataFrame:
@@ -142,14 +113,14 @@ def target_plan(items: DataFrame, target: str) -> DataFrame:
 
 def movie_updates(items: DataFrame, target: str) -> DataFrame:
     """The movie updates one target server needs."""
-    return (target_plan(items, target).filter(F.col("item_type") == "Movie")
+    return (target_plan(items.filter(F.col("item_type") == "Movie"), target)
             .select("local_id", "name", "watched_date", "watched_progress",
                     "watched_position_ticks", "is_favorite"))
 
 
 def episode_updates(items: DataFrame, target: str) -> DataFrame:
     """The episode updates one target server needs, with the donor's series name."""
-    return (target_plan(items, target).filter(F.col("item_type") == "Episode")
+    return (target_plan(items.filter(F.col("item_type") == "Episode"), target)
             .select("local_id", "name", "series_name", "watched_date", "watched_progress",
                     "watched_position_ticks", "is_favorite"))
 

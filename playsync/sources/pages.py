@@ -66,6 +66,19 @@ PAGE_SCHEMA = T.StructType([
 PAGE_KEY = ["scan_id", "start_index"]
 
 
+def _text_fields(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+
+
+# Fields of an item that hold text when they are there.
+TEXT_PATHS = ([f"$.{name}" for name in _text_fields(ITEM_SCHEMA)]
+              + [f"$.ProviderIds.{name}" for name in _text_fields(PROVIDER_IDS_SCHEMA)]
+              + [f"$.UserData.{name}" for name in _text_fields(USER_DATA_SCHEMA)])
+
+# Finds, in the schema of a whole body, a field with such a name that holds anything else.
+DOUBTFUL = (r"\b(" + "|".join(sorted({path.split(".")[-1] for path in TEXT_PATHS})) + r")`?: (?!STRING|VOID)"
+            r"|\bPlayedPercentage`?: (?!BIGINT|DOUBLE|DECIMAL|VOID)")
+
 
 def parse_page_body(body: Column) -> Column:
     """The typed page struct; a body that breaks the schema sets the corrupt column."""
@@ -73,11 +86,47 @@ def parse_page_body(body: Column) -> Column:
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
-def _reject_reason(status: Column, body: Column, page: Column) -> Column:
-    # A well-formed body is one JSON object: it must parse without a corrupt
-    # record and end with the object's closing brace (no trailing text).
+def _wrapped(body: Column) -> Column:
+    """The body as a variant, as the first of two elements; its length is the second.
+
+    Parsing stops after the first JSON value, so text after the body would go
+    unseen; the length is missing or out of place when there is any.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), F.length(body), F.lit("]")))
+
+
+def _schema(value: Column, path: str) -> Column:
+    return F.coalesce(F.schema_of_variant(F.try_variant_get(value, path, "variant")), F.lit("VOID"))
+
+
+def _alone(wrapped: Column, body: Column) -> Column:
+    """Whether a wrapped body is one JSON value without text after it."""
+    return F.coalesce((F.try_variant_get(wrapped, "$[1]", "int") == F.length(body))
+                      & F.try_variant_get(wrapped, "$[2]", "variant").isNull(), F.lit(False))
+
+
+def _mistyped(wrapped: Column) -> Column:
+    """Whether some item has another value where text, or the played percentage, belongs."""
+    def bad_item(item: Column) -> Column:
+        bad = ~_schema(item, "$.UserData.PlayedPercentage").rlike("^(BIGINT|DOUBLE|DECIMAL|VOID)")
+        for path in TEXT_PATHS:
+            bad = bad | ~_schema(item, path).isin("VOID", "STRING")
+        return bad
+    return F.coalesce(F.exists(F.try_variant_get(wrapped, "$[0].Items", "array<variant>"), bad_item), F.lit(False))
+
+
+def _reject_reason(status: Column, body: Column, page: Column, wrapped: Column, schema: Column) -> Column:
+    """The first reason a page fails its scan.
+
+    ``from_json`` rejects wrong whole numbers, booleans and objects, but it reads
+    numbers and objects as text, and the text "NaN" as a number.  The schema of
+    the whole body shows whether that may have happened; only then are the items
+    looked at one by one, as keys without meaning here may share a field's name.
+    """
     malformed = (body.isNull() | page.isNull() | page[CORRUPT].isNotNull()
-                 | ~F.rtrim(body).endswith("}"))
+                 | ~_alone(wrapped, body) | ~schema.startswith("OBJECT")
+                 | F.coalesce(F.exists(page["Items"], lambda it: it.isNull()), F.lit(False))
+                 | F.when(schema.rlike(DOUBTFUL), _mistyped(wrapped)).otherwise(F.lit(False)))
     bad_date = F.exists(
         page["Items"],
         lambda it: it["UserData"]["LastPlayedDate"].isNotNull()
@@ -93,13 +142,12 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
 
     Narrow per row: no shuffle.  ``reason`` is NULL for a good page.
     """
-    parsed = pages.select(
-        "scan_id", "account_id", "server", "item_type", "start_index", "page_size",
-        "fetched_at", "status", parse_page_body(F.col("body")).alias("page"), "body")
-    return parsed.select(
-        "scan_id", "account_id", "server", "item_type", "start_index", "page_size",
-        "fetched_at", "status", "page",
-        _reject_reason(F.col("status"), F.col("body"), F.col("page")).alias("reason"))
+    columns = ["scan_id", "account_id", "server", "item_type", "start_index", "page_size", "fetched_at", "status"]
+    parsed = (pages.select(*columns, "body", parse_page_body(F.col("body")).alias("page"),
+                           _wrapped(F.col("body")).alias("wrapped"))
+              .withColumn("schema", _schema(F.col("wrapped"), "$[0]")))
+    return parsed.select(*columns, "page", _reject_reason(
+        *[F.col(name) for name in ("status", "body", "page", "wrapped", "schema")]).alias("reason"))
 
 
 def page_summary(pages: DataFrame) -> DataFrame:
@@ -168,17 +216,23 @@ def page_rejects(pages: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()))
 
 
-def page_items(pages: DataFrame) -> DataFrame:
+def page_items(pages: DataFrame, of_good_scans: bool = False) -> DataFrame:
     """One row per element of Items on each valid page, with its raw wire values.
 
     Columns: scan_id, account_id, server, item_type, start_index, pos (0-based),
     the item's fields unnormalised, and total.  Repeated pages give repeated
-    rows; callers remove them on the (scan_id, start_index, pos) key.
+    rows; callers remove them on the (scan_id, start_index, pos) key.  Callers
+    that go on with good scans only, whose pages are all valid, say so with
+    ``of_good_scans`` and save the check of each page.
     """
-    p = parsed_pages(raw_pages(pages))
-    # Exploding NULL yields no rows, so bad pages drop out without a filter
-    # (which Spark would push below the parse and evaluate per reference).
-    good = F.col("reason").isNull()
+    if of_good_scans:
+        p = raw_pages(pages).withColumn("page", parse_page_body(F.col("body")))
+        good = F.lit(True)
+    else:
+        # Exploding NULL yields no rows, so bad pages drop out without a filter
+        # (which Spark would push below the parse and evaluate per reference).
+        p = parsed_pages(raw_pages(pages))
+        good = F.col("reason").isNull()
     exploded = p.select(
         "scan_id", "account_id", "server", "item_type", "start_index",
         F.col("page")["TotalRecordCount"].alias("total"),

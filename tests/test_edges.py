@@ -97,8 +97,7 @@ def test_push_records_failures_without_stopping(spark):
     assert got == {"1": (False, None, "send_request_failed"), "2": (True, 204, ""), "3": (False, 500, "invalid_status")}
 
 
-@pytest.mark.parametrize("hot_title_rows", [1_000_000, 100], ids=["shuffled", "hot-lookup"])
-def test_hot_title_matches_brute_force(spark, hot_title_rows):
+def test_hot_title_matches_brute_force(spark):
     # One title held by thousands of copies on a few servers, plus ordinary rows.
     rows = []
     for i in range(3000):
@@ -108,7 +107,7 @@ def test_hot_title_matches_brute_force(spark, hot_title_rows):
     for i in range(200):
         rows.append((f"s{i % 3}", 1, "Movie", f"m{i}", "t", "", "", i % 50 + 1, None, None, 9, i, 0.0, 0, True, 1))
     df = spark.createDataFrame(rows, ITEM_SCHEMA)
-    plan = reconcile.plan_updates(df, hot_title_rows=hot_title_rows)
+    plan = reconcile.plan_updates(df)
     got = {(r.server, r.local_id): (r.source_server, r.source_local_id) for r in plan.collect()}
     expected = {}
     by_key = {}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from playsync.plans import jobs
+from playsync.sources.pages import page_rejects
 from tests import pages_reference as ref
 from tests.conftest import data_root, rows_of
 
@@ -152,3 +153,23 @@ def test_provider_ids_and_play_dates(spark, folder):
                 dates[d] = ref.epoch_seconds(d)
     assert rows_of(jobs.parse_provider_ids(spark, root).collect()) == rows_of([(*k, v) for k, v in ids.items()])
     assert rows_of(jobs.played_epochs(spark, root).collect()) == rows_of(dates.items())
+
+
+def _page(item: str) -> str:
+    return f'{{"Items":[{item}],"TotalRecordCount":1}}'
+
+
+# Made-up bodies for the test.
+WELL_FORMED = [_page('{"Name":"a","Id":"1"}'), _page('{"Name":null,"UserData":null}'), '{"Items":null}', "{}",
+               _page('{"Other":{"Name":3},"UserData":{"PlayedPercentage":5.5}}'), ' {"Items":[]} \n']
+MALFORMED = [_page('{"Name":5}'), _page('{"Name":{}}'), _page('{"Name":"a"},{"Name":1}'), _page('{"ProviderIds":{"Imdb":412}}'),
+             _page("null"), _page("3"), _page('{"UserData":{"PlayedPercentage":"NaN"}}'), _page('{"UserData":{"Played":"true"}}'),
+             _page('{"RunTimeTicks":1.5}'), "{}{}", "{},{}", "{}],[{}", "[{}]", '{"Items":{}}', '{"Items":[]} x', "", "5"]
+
+
+def test_page_bodies_need_the_documented_types(spark):
+    rows = [(i, 1, "s", "Movie", 0, 25, None, 200, body) for i, body in enumerate(WELL_FORMED + MALFORMED)]
+    pages = spark.createDataFrame(rows, "scan_id long, account_id long, server string, item_type string, start_index long, "
+                                        "page_size int, fetched_at timestamp, status int, body string")
+    rejected = {r.scan_id: r.reason for r in page_rejects(pages).collect()}
+    assert rejected == dict.fromkeys(range(len(WELL_FORMED), len(rows)), "malformed")

@@ -58,7 +58,7 @@ def test_plan_matches_brute_force_in_any_order(spark, rows, rnd):
     rnd.shuffle(shuffled)
     expected = brute_plan(items)
     for variant in (items, shuffled + shuffled[:2]):
-        plan = reconcile.plan_updates(spark.createDataFrame(variant, ITEM_SCHEMA), hot_title_rows=3)
+        plan = reconcile.plan_updates(spark.createDataFrame(variant, ITEM_SCHEMA))
         got = {(r.server, r.item_type, r.local_id): (r.source_server, r.source_local_id, r.watched_date)
                for r in plan.collect()}
         assert got == expected
