@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playsync.operators.joins import release_lookups
+from playsync.operators import audits
 from playsync.operators import cache as cache_ops
 from playsync.operators import cursors as cursor_ops
 from playsync.operators import delivery, ingest, matching, reconcile, stats, throttle
@@ -34,6 +35,8 @@ from playsync.tables import distinct_items, read_table
 DEFAULT_TARGET = "atlas-vault"
 # The cursor value for a cycle without writes: 2026-12-07T00:00:00Z.
 DEFAULT_NOW = 1796688000
+# The week before it, for reports on load.
+WEEK_START = DEFAULT_NOW - 7 * 86400
 
 
 def _t(spark: SparkSession, root: str, name: str):
@@ -336,6 +339,33 @@ def metrics_snapshot(spark: SparkSession, root: str) -> DataFrame:
         throttle.trigger_stats(_t(spark, root, "webhook_requests")))
 
 
+# Audits -----------------------------------------------------------------------
+
+def scan_latency(spark: SparkSession, root: str) -> DataFrame:
+    return audits.scan_latency(_t(spark, root, "scan_log"), read_table(spark, root, "catalog_pages"))
+
+
+def throttle_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return audits.throttle_backlog(throttle.throttle_triggers(_t(spark, root, "webhook_requests")))
+
+
+def cycle_load(spark: SparkSession, root: str, start: int = WEEK_START, end: int = DEFAULT_NOW) -> DataFrame:
+    return audits.cycle_load(_t(spark, root, "media_servers"),
+                             throttle.throttle_triggers(_t(spark, root, "webhook_requests")), start, end)
+
+
+def cache_changes(spark: SparkSession, root: str) -> DataFrame:
+    return audits.cache_changes(_t(spark, root, "item_cache"), _t(spark, root, "catalog_pages"), _t(spark, root, "scan_log"))
+
+
+def doubtful_updates(spark: SparkSession, root: str) -> DataFrame:
+    return audits.doubtful_updates(_t(spark, root, "item_cache"))
+
+
+def verify_writes(spark: SparkSession, root: str) -> DataFrame:
+    return audits.verify_writes(_t(spark, root, "call_log"), _t(spark, root, "catalog_pages"), _t(spark, root, "scan_log"))
+
+
 # Streams ----------------------------------------------------------------------
 # Each stream job drains the landed table once (available-now trigger) into a
 # fresh output table with its own checkpoint, and returns that table.

@@ -3,6 +3,9 @@
 Built on the cache stream: whenever a micro-batch makes scans whole and
 writes a new cache version, the accounts of those scans are re-planned on
 it and their writes are emitted to the outbox (``outbox/batch=<id>``).
+As in a batch cycle, a type of an account is held back until every scan of it
+in the account's latest cycle has been applied, so a failed scan holds it back
+for the whole cycle, and only servers scanned in that cycle get writes.
 A write already emitted with the same target and play date is not emitted
 again, so an unchanged plan is not pushed twice.  Cursors move as a cycle
 would move them: to the scan's start when the target needs nothing, else to
@@ -18,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from playsync.operators.delivery import update_requests
+from playsync.operators.delivery import latest_cycle_scans, update_requests
 from playsync.operators.joins import lookup_join
 from playsync.operators.reconcile import plan_updates
-from playsync.streaming.cache import start_cache_stream
+from playsync.plans.cycle import cycle_targets
+from playsync.streaming.cache import LOG_SCHEMA, start_cache_stream
 from playsync.streaming.common import path_exists
 from playsync.tables import ITEM_KEY
 
@@ -47,14 +51,19 @@ def start_sync_stream(spark: SparkSession, source: str, page_schema: T.StructTyp
                       resolved_users: DataFrame, state_dir: str, checkpoint: str,
                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream; outputs go below ``state_dir`` (cache, outbox, cursors)."""
-    enabled = media_servers.filter("enabled").select("server").persist()
+    targets = cycle_targets(scan_log, media_servers).persist()
+    latest = latest_cycle_scans(scan_log).select("scan_id", "account_id", "item_type").persist()
     users = resolved_users.persist()
 
     def on_version(cache: DataFrame, applied: DataFrame, batch_id: int) -> None:
         scans = scan_log.join(applied, "scan_id", "left_semi")
         accounts = scans.select("account_id").distinct()
         plan = plan_updates(cache.join(accounts, "account_id", "left_semi"), unique=True)
-        plan = lookup_join(plan, enabled, ["server"], "left_semi", salt_cols=ITEM_KEY)
+        plan = lookup_join(plan, targets, ["server"], "left_semi", salt_cols=ITEM_KEY)
+        log = _read_or_empty(spark, f"{state_dir}/cache_state/log", T.StructType(LOG_SCHEMA.fields + [T.StructField("batch", T.LongType())]))
+        waiting = latest.join(log.filter(F.col("batch") <= batch_id), "scan_id", "left_anti")
+        plan = lookup_join(plan, waiting.select("account_id", "item_type").distinct(), ["account_id", "item_type"],
+                           "left_anti", salt_cols=ITEM_KEY)
         requests = update_requests(plan, users).join(
             plan.select(*ITEM_KEY, "watched_date"), ITEM_KEY)
         emitted = _read_or_empty(spark, f"{state_dir}/outbox", T.StructType(REQUEST_SCHEMA.fields + [T.StructField("batch", T.LongType())]))

@@ -101,3 +101,10 @@ def test_changelog_stream_with_redelivery_bound_equals_batch(spark):
         max_files_per_trigger=1, redelivery_bound="3650 days"))
     got = spark.read.parquet(f"{work}/table")
     assert rows_of(got.collect()) == rows_of(changelog_entries(calls).collect())
+
+
+def test_continuous_cycles_emit_the_writes_of_a_batch_cycle(spark):
+    root = str(data_root() / "sf0.001")
+    key = ["server", "item_type", "local_id", "user_id", "path"]
+    emitted = jobs.sync_stream(spark, root).select(*key).collect()
+    assert sorted(emitted) == sorted(jobs.sync_cycle(spark, root).select(*key).collect())
