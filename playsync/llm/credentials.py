@@ -2,8 +2,9 @@
 
 Strict patterns give the base spans, which are always kept.  Long mixed strings
 are further candidates.  Their hashes are aggregated over the whole corpus by
-distinct owners: a string that many owners hold is a copied example, one that a
-single owner holds looks like a live credential and is added.
+distinct owners and by distinct texts: a string that many owners or many texts
+hold is a copied example, one that is rare in both looks like a live credential
+and is added.
 """
 
 from __future__ import annotations
@@ -26,12 +27,13 @@ MIXED = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,80}[0-9])(?=[0-9+/_=-]{0,80}[A
 
 
 def find_credentials(docs: DataFrame, text_col: str = "text", owner_col: str = "source", id_col: str = "doc_id",
-                 max_owners: int = 1) -> DataFrame:
+                 max_owners: int = 2, max_texts: int = 3) -> DataFrame:
     """``id_col``, ``base`` and ``spans`` (arrays of ``(start, kind, end)`` over ``KINDS``) of every row.
 
-    A candidate is added when at most ``max_owners`` distinct owners hold its
-    string and it overlaps no base span.  Null and empty texts have no spans, a
-    null owner counts as one owner, repeated rows give a row each.
+    A candidate is added when at most ``max_owners`` distinct owners and at most
+    ``max_texts`` distinct texts hold its string and it overlaps no base span.
+    Null and empty texts have no spans, a null owner counts as one owner, repeated
+    rows give a row each and count as one text.
 
     What the texts hold is written once below the shared checkpoint folder; the
     texts themselves are never shuffled.
@@ -51,7 +53,7 @@ def find_credentials(docs: DataFrame, text_col: str = "text", owner_col: str = "
         return F.length(F.regexp_replace(m["value"], ASSIGNED, "")) >= 6
 
     found = found.select(
-        F.monotonically_increasing_id().alias("row"), "id", "owner",
+        F.monotonically_increasing_id().alias("row"), "id", "owner", F.xxhash64("text").alias("held_in"),
         F.concat(S.as_spans(F.filter("assign", long_enough), 0), S.as_spans(F.col("access"), 1),
                  S.as_spans(F.col("hex"), 2)).alias("base"),
         F.transform("mixed", lambda m: F.struct(m["start"].alias("start"), F.lit(3).alias("kind"), m["end"].alias("end"),
@@ -59,11 +61,12 @@ def find_credentials(docs: DataFrame, text_col: str = "text", owner_col: str = "
     folder = run_folder(spark, "credentials")
     found.write.parquet(folder)
     found = spark.read.parquet(folder)
-    candidates = found.filter(F.size("mixed") > 0).select("row", "owner", F.explode("mixed").alias("c"))
-    # Owners per string: one row per string and owner first, so a copied string is summed on the way.
-    owned = (candidates.groupBy("c.string", "owner").agg(F.lit(1).alias("one")).groupBy("string")
-             .agg(F.count("one").alias("owners")).filter(F.col("owners") <= max_owners))
-    live = (candidates.join(owned, F.col("c.string") == F.col("string"), "left_semi")
+    candidates = found.filter(F.size("mixed") > 0).select("row", "owner", "held_in", F.explode("mixed").alias("c"))
+    # Distinct counts first reduce to one row per string and holder, so a copied string is summed on the way.
+    rare = (candidates.groupBy("c.string").agg(F.count_distinct(F.struct("owner")).alias("owners"),
+                                               F.count_distinct("held_in").alias("texts"))
+            .filter((F.col("owners") <= max_owners) & (F.col("texts") <= max_texts)))
+    live = (candidates.join(rare, F.col("c.string") == F.col("string"), "left_semi")
             .groupBy("row").agg(F.collect_list(F.struct("c.start", "c.kind", "c.end")).alias("live")))
     added = S.outside(F.coalesce("live", F.array().cast(S.NO_SPANS)), F.col("base"))
     return (found.select("row", "id", "base").join(live, "row", "left")
