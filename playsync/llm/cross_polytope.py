@@ -160,11 +160,12 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95, tables: int = 6, h
 
 
 def top_of_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, count: int,
-                 tables: int, probes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                 tables: int, probes: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The nearest ``count`` candidates of each query among ``rows``: query ids, row ids, scores.
 
     Every table files the rows under their nearest axis; a query meets the rows
-    filed under its ``probes`` nearest axes, and only those are scored.
+    filed under its ``probes`` nearest axes, and only those are scored.  A query
+    that meets fewer than ``least`` rows is scored against all of them.
     """
     found = []
     unit_queries, unit_rows = unit(queries), unit(rows)
@@ -184,6 +185,8 @@ def top_of_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, i
                 if len(members):
                     asking = np.flatnonzero((axes == axis).any(axis=1))
                     scores[np.ix_(asking, members)] = some[asking] @ rows[members].T
+        short = np.flatnonzero((scores > -np.inf).sum(axis=1) < least)
+        scores[short] = some[short] @ rows.T
         scores[query_ids[first:first + 512, None] == ids[None, :]] = -np.inf
         if len(rows) > count:
             limit = np.partition(scores, len(rows) - count, axis=1)[:, len(rows) - count]
@@ -204,13 +207,15 @@ def top_of_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, i
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20, tables: int = 16, probes: int = 5,
-                       block_rows: int = 8192, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+                       least: int = 600, block_rows: int = 8192, id_col: str = "vec_id",
+                       vector_col: str = "embedding") -> DataFrame:
     """``query_id``, ``rank``, ``id_col`` and ``score`` of each query's nearest rows by inner product.
 
     Rows and queries are dealt into blocks; every block of queries meets every
     block of rows, and hash tables inside a block pick the candidates, which are
-    scored in double precision on the original vectors.  Ties go to the smaller
-    id.  A query is never its own neighbour; rows that share an id are one vector
+    scored in double precision on the original vectors.  A query with fewer than
+    ``least`` candidates in a block meets the whole block, so small tables are
+    searched in full and no neighbour is missing.  Ties go to the smaller id.  A query is never its own neighbour; rows that share an id are one vector
     (the smallest).  Unusable vectors and rows without an id take no part.
     """
 
@@ -236,7 +241,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
             return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()),
                              "score": pa.array([], pa.float64())})
         units = matrix(table.column("vector").combine_chunks())
-        query, row, score = top_of_block(units[asks], ids[asks], units[~asks], ids[~asks], count, tables, probes)
+        query, row, score = top_of_block(units[asks], ids[asks], units[~asks], ids[~asks], count, tables, probes, least)
         return pa.table({"query_id": query, "id": row, "score": score})
 
     found = met.groupBy("a", "b", "width").applyInArrow(search, "query_id long, id long, score double")

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import inspect
+
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 
 from playsync.llm import cross_polytope
 from playsync.llm.components import connected_components
+from tests.conftest import data_root
 
 SCHEMA = "vec_id long, embedding array<float>, component long"
 
@@ -68,6 +73,22 @@ def test_nearest_neighbours_recall_and_ties(spark):
     assert not set(got) & set(range(5000, 5007))
 
 
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_recall_on_stored_vectors(size):
+    table = pq.read_table(data_root() / size / "embeddings.parquet")
+    ids, rows = table["vec_id"].to_numpy(), np.array(table["embedding"].to_pylist(), float)
+    asks = ids % 20 == 0
+    settings = {k: p.default for k, p in inspect.signature(cross_polytope.nearest_neighbours).parameters.items()}
+    for some in (slice(None), slice(21)):
+        queries, query_ids = rows[some][asks[some]], ids[some][asks[some]]
+        query, row, _ = cross_polytope.top_of_block(queries, query_ids, rows[some], ids[some],
+                                                    *(settings[k] for k in ("count", "tables", "probes", "least")))
+        scores = np.where(query_ids[:, None] == ids[some], -np.inf, queries @ rows[some].T)
+        best = {(q, v) for q, order in zip(query_ids, np.argsort(-scores, axis=1)[:, :20]) for v in ids[some][order]}
+        assert len(query) == len(best)
+        assert len(best & set(zip(query, row))) >= (0.9 if len(rows[some]) > 21 else 1) * len(best)
+
+
 def test_no_vectors(spark):
     none = frame(spark, made_up_vectors()[:1]).limit(0)
     assert cross_polytope.near_duplicates(none).count() == 0
