@@ -5,6 +5,11 @@ best score from the start to every position.  A search from the end of the text
 back to its start then uses these scores as its heuristic; they are exact, so
 the first N complete paths it takes from its queue are the N best.
 
+The merges of a BPE model are no sum of scores.  With ``model_first``, its own
+segmentation of each word therefore leads, with the best path's score; the others
+rank by scores that fall with the logarithm of a piece's merge rank, under which
+most words come out as the model has them.
+
 No piece spans the start of a word (a space after another character), so the
 lattice falls apart there.  Each distinct word is searched once per task, and a
 text's N best paths combine the few words whose second choice costs least.
@@ -13,6 +18,7 @@ text's N best paths combine the few words whose second choice costs least.
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import re
 import zlib
@@ -38,16 +44,17 @@ def read_model(path: str | None = None) -> bytes:
 
 
 class PieceLattice:
-    """Segments texts by the piece scores of a SentencePiece model.
+    """Segments texts by the pieces of a SentencePiece BPE model.
 
     Characters without a piece, and a literal U+2581, become byte pieces, so
     decoding gives back every text exactly.
     """
 
-    def __init__(self, model: bytes, n_best: int = 3):
+    def __init__(self, model: bytes, n_best: int = 3, model_first: bool = False):
         import sentencepiece
 
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self._encode = processor.encode if model_first else None
         size = processor.get_piece_size()
         self.pieces = [processor.id_to_piece(i) for i in range(size)]
         self.n_best = n_best
@@ -55,7 +62,7 @@ class PieceLattice:
         values = {i: b for b, i in self._byte.items()}
         self._shown = [bytes([values[i]]) if i in values else piece.replace(SPACE, " ").encode()
                        for i, piece in enumerate(self.pieces)]
-        self._score = {self.pieces[i]: (processor.get_score(i), i) for i in range(size)
+        self._score = {self.pieces[i]: (-math.log(200 - min(processor.get_score(i), 0.0)), i) for i in range(size)
                        if not (processor.is_byte(i) or processor.is_control(i) or processor.is_unknown(i)
                                or processor.is_unused(i))}
         self._longest = max(map(len, self._score))
@@ -111,12 +118,21 @@ class PieceLattice:
                 else:
                     ids.append(piece)
             found.append((behind, tuple(ids)))
+        if self._encode:
+            found = self._model_first(word, found)
         if len(word) <= 64:
             if len(self._memo) > MEMO_WORDS:
                 self._memo.clear()
             self._memo[word] = found
         return found
 
+    def _model_first(self, word: str, found: list[tuple[float, tuple[int, ...]]]) -> list[tuple[float, tuple[int, ...]]]:
+        """``found`` led by the model's own segmentation, if that keeps the word as it is."""
+        own = tuple(self._encode(word[1:])) if word[0] == " " else ()
+        if own == found[0][1] or b"".join(map(self._shown.__getitem__, own)) != word.encode():
+            return found
+        return [(found[0][0], own), *(path for path in found if path[1] != own)][:self.n_best]
+
     def encode(self, text: str) -> list[tuple[float, list[int]]]:
         """Up to N segmentations (score, ids) of the whole text, best first."""
         if not text:
@@ -149,7 +165,7 @@ class PieceLattice:
 
 def encode_nbest(docs: DataFrame, model: bytes, n_best: int = 3, id_col: str = "doc_id", text_col: str = "text",
                  with_ids: bool = True) -> DataFrame:
-    """The N best segmentations of every text, and whether the best decodes to the text.
+    """The model's own segmentation of every text and the next best, N in all, and whether the first decodes to the text.
 
     Returns ``id_col``, ``round_trip`` and ``nbest``: an array, best first, of
     ``score``, ``n_pieces``, ``ids_crc32`` (of the ids as little-endian unsigned
@@ -161,7 +177,7 @@ def encode_nbest(docs: DataFrame, model: bytes, n_best: int = 3, id_col: str = "
                       ("ids", pa.list_(pa.int32()))])
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = PieceLattice(shared.value, n_best)
+        lattice = PieceLattice(shared.value, n_best, model_first=True)
         for whole in batches:
             for first in range(0, whole.num_rows, 256):
                 batch = whole.slice(first, 256)
