@@ -40,10 +40,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segmentations(spark: SparkSession, root: str) -> DataFrame:
-    """The three best piece segmentations of every document, as scores, lengths and checksums."""
-    found = sentencepiece_nbest.encode_nbest(_table(spark, root, "documents"), sentencepiece_nbest.read_model(),
-                                             with_ids=False)
-    return found.select("doc_id", "round_trip", F.transform("nbest", lambda p: p.dropFields("ids")).alias("nbest"))
+    """The three best piece segmentations of every document, with their ids."""
+    return sentencepiece_nbest.encode_nbest(_table(spark, root, "documents"), sentencepiece_nbest.read_model())
 
 
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
