@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playsync.llm import (credentials, cross_polytope, jaccard, packing, personal_data, sentencepiece_nbest, spans,
-                          token_counts, toxicity, url_templates)
+from playsync.llm import (credentials, cross_polytope, importance, jaccard, merkle_manifest, packing, personal_data,
+                          repeated_lines, sentencepiece_nbest, spans, token_counts, toxicity, url_templates)
+from playsync.plans.output import write_version
 from playsync.session import ensure_checkpoint_dir, ship_code_by_value
 from playsync.tables import read_table
 
@@ -92,3 +95,32 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     vectors = _table(spark, root, "embeddings")
     return cross_polytope.nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle proof of every document, and whether it exposes tampering.
+
+    For about a third of the documents the text is changed to lower case before the
+    proof is checked; ``verified`` is false where that made a difference.
+    """
+    docs = _table(spark, root, "documents")
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = docs.select("lang", "doc_id", merkle_manifest.row_digest(*others, F.col("text")).alias("leaf"),
+                         F.when(tampered & (changed != F.col("text")), merkle_manifest.row_digest(*others, changed)).alias("other"))
+    found = merkle_manifest.build_manifest(write_version(leaves, "leaves"), "lang", "doc_id")
+    folded = merkle_manifest.fold(F.coalesce("other", "leaf"), F.col("path"))
+    return (found.select("doc_id", "leaf", "subroot", "root", merkle_manifest.siblings_digest(F.col("path")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def importance_sample(spark: SparkSession, root: str) -> DataFrame:
+    """How much every document looks like the benchmark texts, and the twentieth drawn by that."""
+    return importance.draw_like_target(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document once lines that ten or more documents hold are gone."""
+    kept = repeated_lines.drop_repeated_lines(_table(spark, root, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
