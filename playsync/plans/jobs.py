@@ -17,8 +17,9 @@ from playsync.operators import audits
 from playsync.operators import cache as cache_ops
 from playsync.operators import cursors as cursor_ops
 from playsync.operators import delivery, ingest, matching, reconcile, stats, throttle
-from playsync.plans import converge, cycle
+from playsync.plans import catch_up, converge, cycle
 from playsync.plans.output import append_to, write_version
+from playsync.plans.store import TableStore
 from playsync.session import run_folder
 from playsync.sources import pages as page_src
 from playsync.sources import users as user_src
@@ -272,11 +273,20 @@ def undelivered_updates(spark: SparkSession, root: str) -> DataFrame:
     return delivery.undelivered_updates(_t(spark, root, "call_log"))
 
 
+def _cycle_inputs(spark: SparkSession, root: str) -> cycle.CycleInputs:
+    return cycle.CycleInputs(*[_t(spark, root, n) for n in (
+        "item_cache", "catalog_pages", "scan_log", "media_servers", "user_lists", "sync_cursors", "call_log")])
+
+
 def sync_cycle(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
     """One whole cycle; returns the request outbox, side tables written beside it."""
-    inputs = cycle.CycleInputs(*[_t(spark, root, n) for n in (
-        "item_cache", "catalog_pages", "scan_log", "media_servers", "user_lists", "sync_cursors", "call_log")])
-    return cycle.sync_cycle(inputs, run_folder(spark, "sync_cycle"), now).requests
+    return cycle.sync_cycle(_cycle_inputs(spark, root), run_folder(spark, "sync_cycle"), now).requests
+
+
+def catch_up_cycles(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """The requests of all cycles until no server needs a write, each cycle from what the last one stored."""
+    store = TableStore(spark, run_folder(spark, "catch_up"))
+    return catch_up.catch_up_cycles(store, _cycle_inputs(spark, root), now)
 
 
 # Webhooks -------------------------------------------------------------------
