@@ -17,6 +17,7 @@ from playsync.operators import audits
 from playsync.operators import cache as cache_ops
 from playsync.operators import cursors as cursor_ops
 from playsync.operators import delivery, ingest, matching, reconcile, stats, throttle
+from playsync.operators import split_titles as split_titles_ops
 from playsync.plans import catch_up, converge, cycle
 from playsync.plans.output import append_to, write_version
 from playsync.plans.store import TableStore
@@ -123,6 +124,11 @@ def hot_match_keys(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     return matching.hot_match_keys(_t(spark, root, "item_cache"), k)
 
 
+def split_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Titles whose copies share provider IDs but never exchange state."""
+    return split_titles_ops.split_titles(_t(spark, root, "item_cache"))
+
+
 def missing_titles(spark: SparkSession, root: str) -> DataFrame:
     return matching.missing_titles(_t(spark, root, "item_cache"), _t(spark, root, "media_servers"))
 
