@@ -416,25 +416,27 @@ def trigger_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def cache_stream(spark: SparkSession, root: str) -> DataFrame:
     """The cache kept by the page stream after all landed pages arrived."""
-    base = run_folder(spark, "cache_stream")
-    pages = read_table(spark, root, "catalog_pages")
-    items = read_table(spark, root, "item_cache")
+    state = f"{run_folder(spark, 'cache_stream')}/state"
+    pages, scans, items = (read_table(spark, root, n) for n in ("catalog_pages", "scan_log", "item_cache"))
     run_until_drained(cache_stream_ops.start_cache_stream(
-        spark, table_glob(root, "catalog_pages"), pages.schema, read_table(spark, root, "scan_log"),
-        items, f"{base}/state", f"{base}/checkpoint"))
-    return cache_stream_ops.current_cache(spark, f"{base}/state", items)
+        spark, table_glob(root, "catalog_pages"), pages.schema, scans, items, state, f"{state}_progress"))
+    cache_stream_ops.apply_unfinished_scans(spark, pages.schema, scans, items, state)
+    return cache_stream_ops.current_cache(spark, state, items)
 
 
 def sync_stream(spark: SparkSession, root: str) -> DataFrame:
     """Every write emitted by continuous sync cycles over the landed pages."""
-    base = run_folder(spark, "sync_stream")
-    pages = read_table(spark, root, "catalog_pages")
+    state = f"{run_folder(spark, 'sync_stream')}/state"
+    pages, scans, items, cursors, servers = (read_table(spark, root, n) for n in (
+        "catalog_pages", "scan_log", "item_cache", "sync_cursors", "media_servers"))
+    users = _resolved(spark, root)
     run_until_drained(cycle_stream_ops.start_sync_stream(
-        spark, table_glob(root, "catalog_pages"), pages.schema, read_table(spark, root, "scan_log"),
-        read_table(spark, root, "item_cache"), read_table(spark, root, "sync_cursors"),
-        read_table(spark, root, "media_servers"), _resolved(spark, root),
-        f"{base}/state", f"{base}/checkpoint"))
-    return cycle_stream_ops.emitted_requests(spark, f"{base}/state")
+        spark, table_glob(root, "catalog_pages"), pages.schema, scans, items, cursors, servers, users,
+        state, f"{state}_progress"))
+    cache_stream_ops.apply_unfinished_scans(
+        spark, pages.schema, scans, items, f"{state}/cache_state",
+        cycle_stream_ops.plan_on_version(spark, scans, cursors, servers, users, state))
+    return cycle_stream_ops.emitted_requests(spark, state)
 
 
 def _releasing(job):

@@ -5,6 +5,8 @@ order, so a scan is applied only once it is whole: its logged fetch
 succeeded, none of its pages is rejected, and its pages form the full chain
 of the paging rule (pages at 0, page_size, ... ending with a short page, the
 total, or for a delta scan the page that reaches back past its cursor).
+A successful scan that stays short of that is applied as it is after a while,
+or when the input has been drained (:func:`apply_unfinished_scans`).
 
 Every micro-batch (``foreachBatch``) does, in the state folder:
 
@@ -28,7 +30,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -47,6 +49,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("server", T.StringType()),
     T.StructField("item_type", T.StringType()),
     T.StructField("cutoff", T.LongType()),
+    T.StructField("whole", T.BooleanType()),
+    T.StructField("n_pages", T.LongType()),
 ])
 
 
@@ -135,44 +139,74 @@ def apply_whole_scans(cache: DataFrame, pages: DataFrame, scan_log: DataFrame, s
     return swept, cutoffs
 
 
+def _staged(spark: SparkSession, state_dir: str, page_schema: T.StructType) -> DataFrame:
+    return (spark.read.parquet(f"{state_dir}/staged").select("batch", *[f.name for f in page_schema.fields])
+            .dropDuplicates(["scan_id", "start_index"]))
+
+
+def _overdue(scan_log: DataFrame, staged: DataFrame, log: DataFrame, until: Column | None) -> DataFrame:
+    """``scan_id`` and ``n_pages`` of successful scans that ended before ``until`` and have pages not yet applied."""
+    ended = scan_log.filter(F.col("ok") if until is None else F.col("ok") & (F.col("finished_at") < until))
+    held = staged.join(ended.select("scan_id"), "scan_id", "left_semi").groupBy("scan_id").agg(F.count("*").alias("n_pages"))
+    return held.join(log.select("scan_id", "n_pages"), ["scan_id", "n_pages"], "left_anti")
+
+
+def _apply_ready(spark: SparkSession, state_dir: str, batch_id: int, page_schema: T.StructType, scan_log: DataFrame,
+                 item_cache: DataFrame, touched: DataFrame | None, until: Column | None,
+                 on_version: Callable[[DataFrame, DataFrame, int], None] | None) -> None:
+    """Apply the touched scans that are whole and the overdue ones as they are; write a new version if there are any."""
+    staged = _staged(spark, state_dir, page_schema)
+    log = _read_or_empty(spark, f"{state_dir}/log", T.StructType(LOG_SCHEMA.fields + [T.StructField("batch", T.LongType())]))
+    log = log.filter(F.col("batch") < batch_id)
+    overdue = _overdue(scan_log, staged, log, until).persist()
+    looked_at = overdue.select("scan_id") if touched is None else overdue.select("scan_id").union(touched).distinct()
+    scan_pages = staged.join(looked_at, "scan_id", "left_semi").drop("batch")
+    summary = page_summary(scan_pages).persist()
+    # A scan applied without its whole chain is applied again once more of its pages land.
+    whole = whole_scans(scan_log, summary).join(log.filter("whole").select("scan_id"), "scan_id", "left_anti")
+    good = scan_outcomes(scan_log, LandedPagesFromSummary(summary)).filter("good").select("scan_id")
+    late = overdue.join(good, "scan_id", "left_semi").select("scan_id", F.lit(False).alias("whole"))
+    ready = (late.union(whole.select("scan_id", F.lit(True))).groupBy("scan_id").agg(F.bool_or("whole").alias("whole"))).persist()
+    try:
+        if ready.isEmpty():
+            return
+        previous = _previous_cache(spark, state_dir, batch_id, item_cache)
+        pages = LandedPagesFromSummary(summary, scan_pages)
+        cutoffs_before = log.filter(F.col("cutoff").isNotNull()).select("server", "item_type", "cutoff")
+        new_cache, cutoffs = apply_whole_scans(previous, pages, scan_log, ready.select("scan_id"), cutoffs_before)
+        new_cache.write.mode("overwrite").parquet(f"{state_dir}/cache/v={batch_id:012d}")
+        counted = summary.groupBy("scan_id").agg(F.count("*").alias("n_pages"))
+        entries = (ready.join(counted, "scan_id").join(cutoffs, "scan_id", "left")
+                   .select(*[f.name for f in LOG_SCHEMA.fields]))
+        entries.write.mode("overwrite").parquet(f"{state_dir}/log/batch={batch_id:012d}")
+        if on_version is not None:
+            on_version(spark.read.parquet(f"{state_dir}/cache/v={batch_id:012d}"), ready.select("scan_id"), batch_id)
+    finally:
+        for kept in (overdue, summary, ready):
+            kept.unpersist()
+        release_lookups()
+
+
 def start_cache_stream(spark: SparkSession, source: str, page_schema: T.StructType,
                        scan_log: DataFrame, item_cache: DataFrame, state_dir: str, checkpoint: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None,
                        processing_time: str = "1 minute",
-                       on_version: Callable[[DataFrame, DataFrame, int], None] | None = None) -> StreamingQuery:
-    """Start the stream; ``on_version(cache, applied_scans, batch_id)`` runs after each new version."""
+                       on_version: Callable[[DataFrame, DataFrame, int], None] | None = None,
+                       patience: str = "1 hour") -> StreamingQuery:
+    """Start the stream; ``on_version(cache, applied_scans, batch_id)`` runs after each new version.
+
+    A successful scan whose pages do not form the whole chain is applied as it is
+    once pages fetched ``patience`` after its end have landed.
+    """
     scan_log = scan_log.persist()
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        staged_path = f"{state_dir}/staged"
         batch.dropDuplicates(["scan_id", "start_index"]).write.mode("overwrite").parquet(
-            f"{staged_path}/batch={batch_id:012d}")
-        touched = batch.select("scan_id").distinct()
-        staged = (spark.read.parquet(staged_path).select(*[f.name for f in page_schema.fields])
-                  .dropDuplicates(["scan_id", "start_index"]))
-        log = _read_or_empty(spark, f"{state_dir}/log", T.StructType(LOG_SCHEMA.fields + [T.StructField("batch", T.LongType())]))
-        log = log.filter(F.col("batch") < batch_id)
-        applied = log.select("scan_id")
-        scan_pages = staged.join(touched, "scan_id", "left_semi")
-        summary = page_summary(scan_pages).persist()
-        ready = whole_scans(scan_log, summary).join(applied, "scan_id", "left_anti").persist()
-        try:
-            if ready.isEmpty():
-                return
-            previous = _previous_cache(spark, state_dir, batch_id, item_cache)
-            pages = LandedPagesFromSummary(summary, scan_pages)
-            cutoffs_before = log.filter(F.col("cutoff").isNotNull()).select("server", "item_type", "cutoff")
-            new_cache, cutoffs = apply_whole_scans(previous, pages, scan_log, ready, cutoffs_before)
-            new_cache.write.mode("overwrite").parquet(f"{state_dir}/cache/v={batch_id:012d}")
-            entries = (ready.join(cutoffs, "scan_id", "left")
-                       .select("scan_id", "server", "item_type", "cutoff"))
-            entries.write.mode("overwrite").parquet(f"{state_dir}/log/batch={batch_id:012d}")
-            if on_version is not None:
-                on_version(spark.read.parquet(f"{state_dir}/cache/v={batch_id:012d}"), ready, batch_id)
-        finally:
-            summary.unpersist()
-            ready.unpersist()
-            release_lookups()
+            f"{state_dir}/staged/batch={batch_id:012d}")
+        newest = batch.agg(F.max("fetched_at")).first()[0]
+        until = F.lit(newest).cast("timestamp") - F.expr(f"interval {patience}")
+        _apply_ready(spark, state_dir, batch_id, page_schema, scan_log, item_cache, batch.select("scan_id").distinct(),
+                     until, on_version)
 
     stream = landed_stream(spark, source, page_schema, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
@@ -180,6 +214,20 @@ def start_cache_stream(spark: SparkSession, source: str, page_schema: T.StructTy
     return writer.start()
 
 
+def apply_unfinished_scans(spark: SparkSession, page_schema: T.StructType, scan_log: DataFrame, item_cache: DataFrame,
+                           state_dir: str, on_version: Callable[[DataFrame, DataFrame, int], None] | None = None) -> None:
+    """Apply all successful scans that still wait for pages, once the input has been drained.
+
+    The cache then equals the batch refresh of the landed pages.  The version
+    written takes the number of the next micro-batch, which replaces it if it
+    brings more pages.
+    """
+    if path_exists(spark, f"{state_dir}/staged"):
+        last = _staged(spark, state_dir, page_schema).agg(F.max("batch")).first()[0]
+        if last is not None:
+            _apply_ready(spark, state_dir, last + 1, page_schema, scan_log, item_cache, None, None, on_version)
+
+
 def _previous_cache(spark: SparkSession, state_dir: str, batch_id: int, item_cache: DataFrame) -> DataFrame:
     """The newest cache version written before ``batch_id``, else the starting cache."""
     if path_exists(spark, f"{state_dir}/cache"):

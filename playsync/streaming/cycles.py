@@ -16,6 +16,8 @@ fetch; here they only need to be recorded.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,6 +53,14 @@ def start_sync_stream(spark: SparkSession, source: str, page_schema: T.StructTyp
                       resolved_users: DataFrame, state_dir: str, checkpoint: str,
                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream; outputs go below ``state_dir`` (cache, outbox, cursors)."""
+    on_version = plan_on_version(spark, scan_log, sync_cursors, media_servers, resolved_users, state_dir)
+    return start_cache_stream(spark, source, page_schema, scan_log, item_cache, f"{state_dir}/cache_state",
+                              checkpoint, available_now, max_files_per_trigger, on_version=on_version)
+
+
+def plan_on_version(spark: SparkSession, scan_log: DataFrame, sync_cursors: DataFrame, media_servers: DataFrame,
+                    resolved_users: DataFrame, state_dir: str) -> Callable[[DataFrame, DataFrame, int], None]:
+    """What the stream does with each new version of the cache: plan, emit writes, move cursors."""
     targets = cycle_targets(scan_log, media_servers).persist()
     latest = latest_cycle_scans(scan_log).select("scan_id", "account_id", "item_type").persist()
     users = resolved_users.persist()
@@ -82,8 +92,7 @@ def start_sync_stream(spark: SparkSession, source: str, page_schema: T.StructTyp
                .select("server", "item_type", F.coalesce("_new", "last_sync").alias("last_sync")))
         new.write.mode("overwrite").parquet(f"{state_dir}/cursors/v={batch_id:012d}")
 
-    return start_cache_stream(spark, source, page_schema, scan_log, item_cache, f"{state_dir}/cache_state",
-                              checkpoint, available_now, max_files_per_trigger, on_version=on_version)
+    return on_version
 
 
 def _previous_cursors(spark: SparkSession, state_dir: str, batch_id: int, sync_cursors: DataFrame) -> DataFrame:

@@ -193,7 +193,7 @@ def test_mark_played_requests_target_finished_donors(spark):
     got = jobs.mark_played_requests(spark, root).collect()
     assert got and all(r.path == f"/Users/{r.user_id}/PlayedItems/{r.local_id}" and r.body is None for r in got)
     finished = {(r.server, r.item_type, r.local_id) for r in jobs.plan_updates(spark, root).collect()
-                if r.watched_progress >= 90.0}
+                if r.watched_date > 0 and r.watched_progress == 0 and r.watched_position_ticks == 0}
     assert {(r.server, r.item_type, r.local_id) for r in got} <= finished
 
 

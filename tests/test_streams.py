@@ -109,3 +109,33 @@ def test_continuous_cycles_emit_the_writes_of_a_batch_cycle(spark):
     key = ["server", "item_type", "local_id", "user_id", "path"]
     emitted = jobs.sync_stream(spark, root).select(*key).collect()
     assert sorted(emitted) == sorted(jobs.sync_cycle(spark, root).select(*key).collect())
+
+
+def test_cache_stream_applies_good_scans_without_a_full_chain(spark):
+    """One full page of a catalogue that claims four; made-up titles."""
+    import json
+
+    items = read_table(spark, root(), "item_cache").limit(0)
+    scan = read_table(spark, root(), "scan_log").filter("ok and is_full = false and since is not null").limit(1).collect()[0]
+    listed = [{"Name": f"made-up {k}", "ServerId": "s", "Id": f"{k:032x}", "Type": "Movie", "RunTimeTicks": 600,
+               "UserData": {"PlaybackPositionTicks": 0, "PlayedPercentage": 0.0, "PlayCount": 1, "IsFavorite": False,
+                            "LastPlayedDate": "2999-01-01T00:00:00Z", "Played": True, "Key": "", "ItemId": ""},
+               "ProviderIds": {"Imdb": f"tt{k + 1}"}} for k in range(75)]
+    scans = spark.createDataFrame([scan], read_table(spark, root(), "scan_log").schema).withColumn("item_type", F.lit("Movie"))
+    pages = read_table(spark, root(), "catalog_pages")
+
+    def page(start):
+        body = json.dumps({"Items": listed[start:start + 25], "TotalRecordCount": 100, "StartIndex": start})
+        return (scan.scan_id, scan.account_id, scan.server, "Movie", start, 25, scan.finished_at, 200, body)
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    arriving = [[0], [25, 50]]
+    for phase, starts in enumerate(arriving):
+        spark.createDataFrame([page(s) for s in starts], pages.schema).write.parquet(f"{work}/landed/phase{phase}")
+        run_until_drained(cache_stream.start_cache_stream(
+            spark, f"{work}/landed/*", pages.schema, scans, items, f"{work}/state", f"{work}/ck"))
+        cache_stream.apply_unfinished_scans(spark, pages.schema, scans, items, f"{work}/state")
+        got = cache_stream.current_cache(spark, f"{work}/state", items).collect()
+        landed = spark.read.schema(pages.schema).parquet(f"{work}/landed/*")
+        assert rows_of(got) == rows_of(cache_ops.refresh_item_cache(items, landed, scans).collect())
+        assert len(got) == 25 * sum(map(len, arriving[:phase + 1]))
