@@ -33,7 +33,7 @@ from playsync.llm.components import connected_components
 from playsync.llm.linking import link_in_groups, lookup, spread
 
 BAND_RATIO = 1.6
-MEMO_WORDS = 500_000
+MEMO_WORDS = 150_000
 SAMPLE_DOCUMENTS = 5_000
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_WEIGHT = 16_000_000
+BLOCK_WEIGHT = 8_000_000
 KEY = "group long, block long, part long"
 
 
@@ -54,7 +54,8 @@ def spread(count: int, neighbours: Callable[[int, np.ndarray], np.ndarray]) -> n
 def _search(keyed: DataFrame, label: Callable[[pa.Array], np.ndarray], weight: int) -> DataFrame:
     """``(group, id, to, attached)``: each row's smallest linked id in its block, and whether it reaches the pivot."""
     total = keyed.agg(F.sum("weight")).first()[0] or 0
-    bins = max(1, -(-total // weight))
+    # Groups fall into bins by chance; with an average of half a block, few bins hold several.
+    bins = max(1, -(-2 * total // weight))
 
     def one_bin(table: pa.Table) -> pa.Table:
         keys = [table.column(c).to_numpy() for c in ("group", "block", "part")]
@@ -74,6 +75,8 @@ def _search(keyed: DataFrame, label: Callable[[pa.Array], np.ndarray], weight: i
                 reached = np.zeros(end - start, bool)
                 reached[labels[pivot[start:end]]] = True
                 attached[start:end] = reached[labels]
+        del table, payload
+        pa.default_memory_pool().release_unused()
         return pa.table({"group": keys[0], "id": ids, "to": to, "attached": attached})
 
     return (keyed.withColumn("bin", F.pmod(F.xxhash64("group", "block", "part"), F.lit(bins)))
