@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 TRAINING_ROWS = 10_000
 MIN_SUPPORT = 5
@@ -74,15 +75,14 @@ def _terms(words: Iterable[str]) -> set[str]:
 def learn_lexicon(texts: Iterable[tuple[str, int]], min_support: int = MIN_SUPPORT,
                   min_purity: float = MIN_PURITY) -> dict[str, float]:
     """Entries and their weights (log odds) from ``(text, toxic)`` rows; repeated texts count once."""
-    toxic, clean, seen = [], [], set()
+    labels = {}
     for text, label in texts:
-        folded = fold(text or "")
-        if folded not in seen:
-            seen.add(folded)
-            (toxic if label else clean).append(set(folded.split()))
+        labels.setdefault(fold(text or ""), label)
+    toxic = [set(folded.split()) for folded, label in labels.items() if label]
+    clean = [folded for folded, label in labels.items() if not label]
     support = Counter(t for words in toxic for t in _terms(words))
     support = {t: n for t, n in support.items() if n >= min_support}
-    spread = Counter(t for words in clean for t in _terms(words) if t in support)
+    spread = Counter(t for folded in clean for t in _terms(set(folded.split())) if t in support)
     support = {t: n for t, n in support.items() if n >= min_purity * (n + spread[t])}
     held = defaultdict(set)
     for number, words in enumerate(toxic):
@@ -105,18 +105,25 @@ def learn_lexicon(texts: Iterable[tuple[str, int]], min_support: int = MIN_SUPPO
     return lexicon
 
 
+@F.pandas_udf(StringType())
+def vocabulary(texts: pd.Series) -> pd.Series:
+    """Each text's distinct words as the lexicon sees them; all that learning needs, however long the text."""
+    return texts.map(lambda t: " ".join(sorted(set(fold(t).split()))))
+
+
 def training_rows(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, id_col: str = "doc_id",
                   text_col: str = "text", label_col: str = "toxic") -> list[tuple[str, int]]:
-    """About ``rows`` labelled texts, chosen by a hash of their id.
+    """The vocabulary and label of about ``rows`` labelled texts, chosen by a hash of their id.
 
     The chosen labels are few by construction, so they are broadcast and the
-    texts need no shuffle.
+    texts need no shuffle.  All partitions are read side by side.
     """
     labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna()
     share = max(1.0, labels.count() / rows)
     chosen = labels.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 / share)
     found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    return [(r.text, r.label) for r in found.select("text", "label").toLocalIterator()]
+    found = found.select(vocabulary(F.coalesce("text", F.lit(""))).alias("words"), "label").toArrow()
+    return list(zip(found.column("words").to_pylist(), found.column("label").to_pylist()))
 
 
 def score_text(folded: str, automaton) -> float:
