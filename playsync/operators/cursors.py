@@ -48,8 +48,20 @@ def choose_scan_mode(media_servers: DataFrame, sync_cursors: DataFrame, scan_log
         (~is_full).alias("newest_first"))
 
 
+def writes_per_cycle(call_log: DataFrame) -> DataFrame:
+    """Playback-state writes, failed ones and the earliest play date sent, per cycle, server and type."""
+    return (playback_writes(call_log).groupBy(*CYCLE_KEY)
+            .agg(F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("ok")).alias("_bad"),
+                 F.min("payload_played_sec").alias("_min")))
+
+
 def next_cursors(scan_log: DataFrame, call_log: DataFrame, now: int) -> DataFrame:
-    """The cursor each scanned server and type earns in each cycle.
+    """The cursor each scanned server and type earns in each cycle, see :func:`earned_cursors`."""
+    return earned_cursors(scan_log, writes_per_cycle(call_log), now)
+
+
+def earned_cursors(scan_log: DataFrame, writes: DataFrame, now: int) -> DataFrame:
+    """The cursor earned by each cycle's ``writes`` (:func:`writes_per_cycle`).
 
     No writes: ``now``.  All writes succeeded: the earliest pushed play date
     minus one second, so the next delta re-reads what was pushed.  Any failed
@@ -61,9 +73,6 @@ def next_cursors(scan_log: DataFrame, call_log: DataFrame, now: int) -> DataFram
     candidates = (scan_log.select(*CYCLE_KEY).distinct()
                   .join(failed, ["account_id", "cycle", "item_type"])
                   .filter(~F.col("_failed")).drop("_failed"))
-    writes = (playback_writes(call_log).groupBy(*CYCLE_KEY)
-              .agg(F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("ok")).alias("_bad"),
-                   F.min("payload_played_sec").alias("_min")))
     value = (F.when(F.col("_n").isNull(), F.lit(now).cast("bigint"))
              .when(F.col("_bad") == 0, F.col("_min") - 1))
     return (candidates.join(writes, CYCLE_KEY, "left")
@@ -86,8 +95,12 @@ def advance_cursors(sync_cursors: DataFrame, scan_log: DataFrame, call_log: Data
     The replacement may move a cursor backwards; pairs that earned nothing
     keep their stored value.
     """
-    earned = (next_cursors(scan_log, call_log, now).groupBy("server", "item_type")
-              .agg(F.max(F.struct("cycle", "last_sync")).alias("_e")))
+    return move_cursors(sync_cursors, next_cursors(scan_log, call_log, now))
+
+
+def move_cursors(sync_cursors: DataFrame, earned: DataFrame) -> DataFrame:
+    """The cursor table with each server and type at the value that its latest cycle earned."""
+    earned = earned.groupBy("server", "item_type").agg(F.max(F.struct("cycle", "last_sync")).alias("_e"))
     return upsert_cursors(sync_cursors, earned.select("server", "item_type", "_e.last_sync"))
 
 

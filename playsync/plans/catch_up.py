@@ -70,7 +70,7 @@ def take_in_scans(store: TableStore, inputs: CycleInputs) -> Version:
     return store.commit(now, **parts)
 
 
-def earned_cursors(lanes: DataFrame, writes: DataFrame, now: int) -> DataFrame:
+def cursors_after_writes(lanes: DataFrame, writes: DataFrame, now: int) -> DataFrame:
     """The cursor each lane earns when all its writes were accepted.
 
     One second before the earliest play date written to it, so that the next
@@ -96,7 +96,7 @@ def next_cycle(store: TableStore, before: Version, now: int) -> Version:
     moving, settled = ([p] if path_exists(store.spark, p) else [] for p in (f"{part}/moving=true", f"{part}/moving=false"))
     # Lanes of accounts that this cycle did not look at keep their cursors.
     seen = lanes.join(cache.select("account_id").distinct(), "account_id", "left_semi")
-    cursors = store.write("sync_cursors", upsert_cursors(store.read(before, "sync_cursors"), earned_cursors(seen, writes, now)))
+    cursors = store.write("sync_cursors", upsert_cursors(store.read(before, "sync_cursors"), cursors_after_writes(seen, writes, now)))
     others = [p for p in before.parts["item_cache"] if p not in before.parts["moving"]]
     release_lookups()
     return store.commit(before, item_cache=others + settled + moving, moving=moving, sync_cursors=[cursors],

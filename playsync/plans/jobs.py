@@ -29,6 +29,7 @@ from playsync.streaming import cache as cache_stream_ops
 from playsync.streaming import changelog as changelog_stream_ops
 from playsync.streaming import cycles as cycle_stream_ops
 from playsync.streaming import counters as counter_stream_ops
+from playsync.streaming import delivery as delivery_stream_ops
 from playsync.streaming import triggers as trigger_stream_ops
 from playsync.streaming.common import run_until_drained, table_glob
 from playsync.tables import distinct_items, read_table
@@ -405,6 +406,17 @@ def call_stats_stream(spark: SparkSession, root: str) -> DataFrame:
     return counter_stream_ops.latest_counters(spark, f"{base}/table")
 
 
+def delivery_stream(spark: SparkSession, root: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """The writes to send again after the whole call log has streamed in; the cursor table is written as well."""
+    base = run_folder(spark, "delivery_stream")
+    schema = read_table(spark, root, "call_log").schema
+    for name, start in (("failed", delivery_stream_ops.start_delivery_stream), ("cycles", delivery_stream_ops.start_cursor_stream)):
+        run_until_drained(start(spark, table_glob(root, "call_log"), schema, f"{base}/{name}", f"{base}/{name}_checkpoint"))
+    earned = cursor_ops.earned_cursors(_t(spark, root, "scan_log"), delivery_stream_ops.cycle_outcomes(spark, f"{base}/cycles"), now)
+    write_version(cursor_ops.move_cursors(_t(spark, root, "sync_cursors"), earned), "sync_cursors", path=f"{base}/sync_cursors")
+    return delivery_stream_ops.failed_writes(spark, f"{base}/failed")
+
+
 def trigger_stream(spark: SparkSession, root: str) -> DataFrame:
     """Trigger decisions made by the throttling stream."""
     base = run_folder(spark, "trigger_stream")

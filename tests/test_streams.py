@@ -139,3 +139,24 @@ def test_cache_stream_applies_good_scans_without_a_full_chain(spark):
         landed = spark.read.schema(pages.schema).parquet(f"{work}/landed/*")
         assert rows_of(got) == rows_of(cache_ops.refresh_item_cache(items, landed, scans).collect())
         assert len(got) == 25 * sum(map(len, arriving[:phase + 1]))
+
+
+def test_failed_writes_and_cursors_in_any_arrival_order(spark):
+    """The last calls land first, some land twice, and the streams stop in between."""
+    from playsync.operators import cursors
+    from playsync.streaming import delivery
+
+    calls = read_table(spark, root(), "call_log")
+    cut = calls.agg(F.expr("percentile_approx(unix_micros(at), 0.6)")).first()[0]
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    calls.filter(F.unix_micros("at") >= cut).coalesce(1).write.parquet(f"{work}/landed/phase0/late")
+    calls.filter(F.unix_micros("at") < cut).coalesce(1).write.parquet(f"{work}/landed/phase1/early")
+    calls.filter("call_id % 3 = 0").coalesce(1).write.parquet(f"{work}/landed/phase1/again")
+    for phase in ("phase0", "phase[01]"):
+        for name, start in (("failed", delivery.start_delivery_stream), ("cycles", delivery.start_cursor_stream)):
+            run_until_drained(start(spark, f"{work}/landed/{phase}/*", calls.schema, f"{work}/{name}", f"{work}/{name}_ck",
+                                    max_files_per_trigger=1))
+    assert rows_of(delivery.failed_writes(spark, f"{work}/failed").collect()) == rows_of(jobs.delivery_stream(spark, root()).collect())
+    scans, stored, now = read_table(spark, root(), "scan_log"), read_table(spark, root(), "sync_cursors"), 1_796_688_000
+    moved = cursors.move_cursors(stored, cursors.earned_cursors(scans, delivery.cycle_outcomes(spark, f"{work}/cycles"), now))
+    assert rows_of(moved.collect()) == rows_of(cursors.advance_cursors(stored, scans, calls, now).collect())
