@@ -16,7 +16,7 @@ from playsync.operators.joins import release_lookups
 from playsync.operators import audits
 from playsync.operators import cache as cache_ops
 from playsync.operators import cursors as cursor_ops
-from playsync.operators import delivery, ingest, matching, reconcile, stats, throttle
+from playsync.operators import delivery, ingest, matching, reconcile, repair, stats, throttle
 from playsync.operators import split_titles as split_titles_ops
 from playsync.plans import catch_up, converge, cycle
 from playsync.plans.output import append_to, write_version
@@ -130,6 +130,20 @@ def split_titles(spark: SparkSession, root: str) -> DataFrame:
     return split_titles_ops.split_titles(_t(spark, root, "item_cache"))
 
 
+def state_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return repair.state_conflicts(_t(spark, root, "item_cache"))
+
+
+def fill_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Copies that gained a provider ID; the whole cache with the filled IDs is written as a table."""
+    filled = write_version(repair.with_filled_ids(distinct_items(_t(spark, root, "item_cache"))), "filled_cache")
+    return repair.gained_ids(filled)
+
+
+def rescue_plays(spark: SparkSession, root: str) -> DataFrame:
+    return repair.rescue_plays(_t(spark, root, "item_cache"), _t(spark, root, "catalog_pages"), _t(spark, root, "scan_log"))
+
+
 def missing_titles(spark: SparkSession, root: str) -> DataFrame:
     return matching.missing_titles(_t(spark, root, "item_cache"), _t(spark, root, "media_servers"))
 
