@@ -10,9 +10,12 @@ segmentation of each word therefore leads, with the best path's score; the other
 rank by scores that fall with the logarithm of a piece's merge rank, under which
 most words come out as the model has them.
 
-No piece spans the start of a word (a space after another character), so the
-lattice falls apart there.  Each distinct word is searched once per task, and a
-text's N best paths combine the few words whose second choice costs least.
+The lattice falls apart wherever no piece of the model holds the two characters on
+both sides, as at the start of most words and between letters and punctuation.
+For each distinct part between such places, and so for each word, a task finds once
+the best path and how much the second best loses.  The N best paths of a text differ
+from its best one only in the few words that lose least; just these are searched for
+their N best paths.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
-from heapq import heappop, heappush, nsmallest
+from heapq import nsmallest
 from operator import itemgetter
 
 import pyarrow as pa
@@ -33,7 +36,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 _WORDS = re.compile(r" *[^ ]+| +")
-MEMO_WORDS = 400_000
+MEMO_WORDS = 200_000
 _first = itemgetter(0)
 
 
@@ -69,47 +72,150 @@ class PieceLattice:
         # A character read as bytes costs more than any known piece.
         self._byte_score = min((s for s, _ in self._score.values() if s > -1e8), default=0.0) - 10
         self._score = {p: (max(s, self._byte_score), i) for p, (s, i) in self._score.items()}
-        self._memo: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
+        # Pairs of characters that some piece holds; the model merges nothing across any other pair.
+        self._pairs = {shown[k:k + 2] for i, piece in enumerate(self.pieces) if i not in values
+                       for shown in [piece.replace(SPACE, " ")] for k in range(len(shown) - 1)}
+        held = set("".join(self.pieces))
+        # In front of a part that starts within a word, a character of no piece keeps the model from adding a space to it.
+        self._guard = next(c for c in map(chr, range(1, 0x3000)) if c not in held and processor.encode(c)[-1] in values)
+        self._guard_ids = len(processor.encode(self._guard))
+        self._words: dict[str, tuple[float, tuple[int, ...], float, str]] = {}
+        self._parts: dict[str, tuple[float, tuple[int, ...], float, str]] = {}
+
+    def _cut(self, word: str) -> list[str]:
+        """The parts of a word that no piece leaves."""
+        pairs = self._pairs
+        cuts = [0, *(k for k in range(1, len(word)) if word[k - 1:k + 1] not in pairs), len(word)]
+        return [word[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _lead(self, word: str) -> tuple[float, tuple[int, ...], float, str]:
+        """A word's best score and ids, what the second best path loses (infinite if there is none), and the word."""
+        found = []
+        for part in self._cut(word):
+            lead = self._parts.get(part)
+            if lead is None:
+                lead = self._forward(part)
+                if len(part) <= 64:
+                    if len(self._parts) > MEMO_WORDS:
+                        self._parts.clear()
+                    self._parts[part] = lead
+            found.append(lead)
+        if len(found) > 1:
+            scores, ids, losses, _ = zip(*found)
+            lead = sum(scores), tuple(itertools.chain.from_iterable(ids)), min(losses), word
+        if len(word) <= 64:
+            if len(self._words) > MEMO_WORDS:
+                self._words.clear()
+            self._words[word] = lead
+        return lead
+
+    def _forward(self, part: str) -> tuple[float, tuple[int, ...], float, str]:
+        """The forward pass alone: it tells the best path, and the best way to depart from it."""
+        if SPACE in part:
+            paths = self._part(part)
+            return *paths[0], paths[0][0] - paths[1][0] if len(paths) > 1 else math.inf, part
+        shown, get, longest = part.replace(" ", SPACE), self._score.get, self._longest
+        best, second, back, taken = [0.0], [0.0], [0], [None]
+        for end in range(1, len(part) + 1):
+            first = next_best = -math.inf
+            known = at = piece = None
+            for start in range(end - longest if end > longest else 0, end):
+                known = get(shown[start:end])
+                if known:
+                    score = best[start] + known[0]
+                    if score > first:
+                        first, next_best, at, piece = score, first, start, known[1]
+                    elif score > next_best:
+                        next_best = score
+            if not known:  # the character itself has no piece
+                ids = tuple(self._byte[b] for b in part[end - 1].encode())
+                score = best[end - 1] + self._byte_score * len(ids)
+                if score > first:
+                    first, next_best, at, piece = score, first, end - 1, ids
+                elif score > next_best:
+                    next_best = score
+            best.append(first)
+            second.append(next_best)
+            back.append(at)
+            taken.append(piece)
+        ids, loss, at = [], math.inf, len(part)
+        while at:
+            loss = min(loss, best[at] - second[at])
+            piece = taken[at]
+            ids = [*piece, *ids] if isinstance(piece, tuple) else [piece, *ids]
+            at = back[at]
+        ids = tuple(ids)
+        if self._encode:
+            own = self._own(part)
+            if own and own != ids:
+                ids, loss = own, 0.0
+        return best[-1], ids, loss, part
 
     def word(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
-        """Up to N segmentations of one word, best first; ties keep the order found."""
-        known = self._memo.get(word)
-        if known is not None:
-            return known
-        shown, table, longest = word.replace(" ", SPACE), self._score, self._longest
-        literal = SPACE in word
+        """Up to N segmentations of one word, best first."""
+        parts = [self._part(part) for part in self._cut(word)]
+        if len(parts) == 1:
+            return parts[0]
+        total = sum(p[0][0] for p in parts)
+        losing = nsmallest(self.n_best - 1, ((p[0][0] - p[1][0], k) for k, p in enumerate(parts) if len(p) > 1))
+        found = []
+        for loss, chosen in self._choices({k: parts[k] for _, k in losing}):
+            found.append((total - loss, tuple(itertools.chain.from_iterable(
+                p[chosen.get(k, 0)][1] for k, p in enumerate(parts)))))
+        return found
+
+    def _choices(self, paths: dict[int, list[tuple[float, tuple[int, ...]]]]) -> list[tuple[float, dict[int, int]]]:
+        """The N combinations of these paths that lose least: the loss, and which path to take at each place."""
+        return [(loss, dict(zip(paths, pick))) for loss, pick in nsmallest(self.n_best, (
+            (sum(p[0][0] - p[c][0] for p, c in zip(paths.values(), pick)), pick)
+            for pick in itertools.product(*(range(len(p)) for p in paths.values()))))]
+
+    def _part(self, part: str) -> list[tuple[float, tuple[int, ...]]]:
+        """Up to N segmentations of a part that no piece leaves, led by the model's own."""
+        found = self._search(part)
+        own = self._own(part) if self._encode else ()
+        if not own or own == found[0][1]:
+            return found
+        return [(found[0][0], own), *(path for path in found if path[1] != own)][:self.n_best]
+
+    def _own(self, part: str) -> tuple[int, ...]:
+        """The model's segmentation of a part; nothing if that would change the text."""
+        own = tuple(self._encode(part[1:]) if part[0] == " " else self._encode(self._guard + part)[self._guard_ids:])
+        return own if b"".join(map(self._shown.__getitem__, own)) == part.encode() else ()
+
+    def _search(self, part: str) -> list[tuple[float, tuple[int, ...]]]:
+        shown, table, longest = part.replace(" ", SPACE), self._score, self._longest
+        literal = SPACE in part
         arcs: list[list[tuple[float, int, float, object]]] = [[]]
         best = [0.0]
-        for end in range(1, len(word) + 1):
+        for end in range(1, len(part) + 1):
             into = []
             for start in range(end - longest if end > longest else 0, end):
                 found = table.get(shown[start:end])
-                if found and not (literal and SPACE in word[start:end]):
+                if found and not (literal and SPACE in part[start:end]):
                     into.append((best[start] + found[0], start, found[0], found[1]))
             if not into or into[-1][1] != end - 1:
-                ids = tuple(self._byte[b] for b in word[end - 1].encode())
+                ids = tuple(self._byte[b] for b in part[end - 1].encode())
                 score = self._byte_score * len(ids)
                 into.append((best[end - 1] + score, end - 1, score, ids))
-            into.sort(key=_first, reverse=True)
+            if len(into) > 1:
+                into.sort(key=_first, reverse=True)
             arcs.append(into)
             best.append(into[0][0])
-        # A queue entry stands for one arc into ``at`` and, once taken, brings in
-        # the next worse arc there, so few paths are ever queued.  Among equals the
-        # one nearest to the start goes first; else ties would all be explored.
-        found, order = [], 0
-        queue = [(-best[-1], len(word), 0, 0.0, 0, None)]
-        while len(found) < self.n_best and queue:
-            _, at, _, behind, rank, path = heappop(queue)
-            into = arcs[at]
-            if rank + 1 < len(into):
-                order += 1
-                heappush(queue, (-round(into[rank + 1][0] + behind, 6), at, order, behind, rank + 1, path))
-            _, at, score, piece = into[rank]
-            behind, path = behind + score, (piece, path)
-            if at:
-                order += 1
-                heappush(queue, (-round(best[at] + behind, 6), at, order, behind, 0, path))
-                continue
+        # A queue entry stands for the path that takes one certain arc into ``at`` and
+        # then the best arcs back to the start; its score is exact.  Taking it offers the
+        # next worse arc at every position it passes.  Only as many entries as are
+        # still wanted stay queued.
+        done, order, queue = [], 0, [(-best[-1], 0, len(part), 0, 0.0, None)]
+        while queue and len(done) < self.n_best:
+            _, _, at, rank, behind, path = queue.pop(0)
+            while at:
+                into = arcs[at]
+                if rank + 1 < len(into):
+                    order += 1
+                    queue.append((-into[rank + 1][0] - behind, order, at, rank + 1, behind, path))
+                _, at, score, piece = into[rank]
+                behind, path, rank = behind + score, (piece, path), 0
             ids = []
             while path:
                 piece, path = path
@@ -117,44 +223,28 @@ class PieceLattice:
                     ids += piece
                 else:
                     ids.append(piece)
-            found.append((behind, tuple(ids)))
-        if self._encode:
-            found = self._model_first(word, found)
-        if len(word) <= 64:
-            if len(self._memo) > MEMO_WORDS:
-                self._memo.clear()
-            self._memo[word] = found
-        return found
-
-    def _model_first(self, word: str, found: list[tuple[float, tuple[int, ...]]]) -> list[tuple[float, tuple[int, ...]]]:
-        """``found`` led by the model's own segmentation, if that keeps the word as it is."""
-        own = tuple(self._encode(word[1:])) if word[0] == " " else ()
-        if own == found[0][1] or b"".join(map(self._shown.__getitem__, own)) != word.encode():
-            return found
-        return [(found[0][0], own), *(path for path in found if path[1] != own)][:self.n_best]
+            done.append((behind, tuple(ids)))
+            queue.sort()
+            del queue[self.n_best - len(done):]
+        return done
 
     def encode(self, text: str) -> list[tuple[float, list[int]]]:
         """Up to N segmentations (score, ids) of the whole text, best first."""
         if not text:
             return [(0.0, [])]
-        memo = self._memo
-        words = [memo.get(w) or self.word(w) for w in _WORDS.findall(" " + text)]
-        total = sum(w[0][0] for w in words)
-        # The N best paths differ from the best in at most N - 1 words: those that lose least.
-        open_words = nsmallest(self.n_best - 1, ((w[0][0] - w[1][0], k) for k, w in enumerate(words) if len(w) > 1))
-        places = [k for _, k in open_words]
-        choices = nsmallest(self.n_best, (
-            (sum(words[k][0][0] - words[k][c][0] for k, c in zip(places, pick)), pick)
-            for pick in itertools.product(*(range(len(words[k])) for k in places))))
+        known, lead = self._words.get, self._lead
+        words = [known(w) or lead(w) for w in _WORDS.findall(" " + text)]
+        total = sum(w[0] for w in words)
+        losing = nsmallest(self.n_best - 1, ((w[2], k) for k, w in enumerate(words) if w[2] < math.inf))
+        paths = {k: self.word(words[k][3]) for _, k in losing}
         # All N paths are the best one with a few words' ids replaced, last word first.
-        firsts = [w[0][1] for w in words]
-        best = list(itertools.chain.from_iterable(firsts))
-        starts = {k: sum(map(len, firsts[:k])) for k in places}
+        best = list(itertools.chain.from_iterable(w[1] for w in words))
+        starts = {k: sum(len(w[1]) for w in words[:k]) for k in paths}
         out = []
-        for loss, pick in choices:
+        for loss, chosen in self._choices(paths):
             ids = best.copy()
-            for k, choice in sorted(zip(places, pick), reverse=True):
-                ids[starts[k]:starts[k] + len(firsts[k])] = words[k][choice][1]
+            for k in sorted(chosen, reverse=True):
+                ids[starts[k]:starts[k] + len(words[k][1])] = paths[k][chosen[k]][1]
             out.append((total - loss, ids))
         return out
 
