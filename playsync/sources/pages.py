@@ -208,12 +208,8 @@ def page_rejects(pages: DataFrame) -> DataFrame:
     names are case-sensitive and unknown keys are ignored), ``bad_date`` (a
     LastPlayedDate that is not an RFC 3339 date-time with offset).
     """
-    # De-duplicate before filtering: a filter on the reason would otherwise be
-    # pushed below the projection and parse every body once per reference.
-    return (parsed_pages(raw_pages(pages))
-            .select("scan_id", "server", "item_type", "start_index", "status", "reason")
-            .dropDuplicates(PAGE_KEY)
-            .filter(F.col("reason").isNotNull()))
+    return (landed(pages).summary.filter(F.col("reason").isNotNull())
+            .select("scan_id", "server", "item_type", "start_index", "status", "reason"))
 
 
 def page_items(pages: DataFrame, of_good_scans: bool = False) -> DataFrame:
