@@ -26,10 +26,11 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import nsmallest
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +38,16 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 _WORDS = re.compile(r" *[^ ]+| +")
 MEMO_WORDS = 200_000
+MEMO_PARTS = 400_000
+BLOCK_ROWS, BLOCK_BYTES = 256, 32 << 20
 _first = itemgetter(0)
 
 
+def _packed(ids: Iterable[int]) -> bytes:
+    """Ids as unsigned 32-bit numbers: a memo of bytes is small, and the garbage collector need not search it."""
+    return array("I", ids).tobytes()
+
+
 def read_model(path: str | None = None) -> bytes:
     """The model file; by default ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
@@ -54,6 +62,7 @@ class PieceLattice:
     """
 
     def __init__(self, model: bytes, n_best: int = 3, model_first: bool = False):
+        import ahocorasick
         import sentencepiece
 
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -72,6 +81,11 @@ class PieceLattice:
         # A character read as bytes costs more than any known piece.
         self._byte_score = min((s for s, _ in self._score.values() if s > -1e8), default=0.0) - 10
         self._score = {p: (max(s, self._byte_score), i) for p, (s, i) in self._score.items()}
+        self._single = {piece for piece in self._score if len(piece) == 1}
+        self._arcs = ahocorasick.Automaton()
+        for piece, (score, i) in self._score.items():
+            self._arcs.add_word(piece, (len(piece), score, i))
+        self._arcs.make_automaton()
         # Pairs of characters that some piece holds; the model merges nothing across any other pair.
         self._pairs = {shown[k:k + 2] for i, piece in enumerate(self.pieces) if i not in values
                        for shown in [piece.replace(SPACE, " ")] for k in range(len(shown) - 1)}
@@ -79,8 +93,8 @@ class PieceLattice:
         # In front of a part that starts within a word, a character of no piece keeps the model from adding a space to it.
         self._guard = next(c for c in map(chr, range(1, 0x3000)) if c not in held and processor.encode(c)[-1] in values)
         self._guard_ids = len(processor.encode(self._guard))
-        self._words: dict[str, tuple[float, tuple[int, ...], float, str]] = {}
-        self._parts: dict[str, tuple[float, tuple[int, ...], float, str]] = {}
+        self._words: dict[str, tuple[float, bytes, float]] = {}
+        self._parts: dict[str, tuple[float, bytes, float]] = {}
 
     def _cut(self, word: str) -> list[str]:
         """The parts of a word that no piece leaves."""
@@ -88,68 +102,61 @@ class PieceLattice:
         cuts = [0, *(k for k in range(1, len(word)) if word[k - 1:k + 1] not in pairs), len(word)]
         return [word[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def _lead(self, word: str) -> tuple[float, tuple[int, ...], float, str]:
-        """A word's best score and ids, what the second best path loses (infinite if there is none), and the word."""
+    def _lead(self, word: str) -> tuple[float, bytes, float]:
+        """A word's best score, its packed ids, and what the second best path loses (infinite if there is none)."""
         found = []
         for part in self._cut(word):
             lead = self._parts.get(part)
             if lead is None:
                 lead = self._forward(part)
                 if len(part) <= 64:
-                    if len(self._parts) > MEMO_WORDS:
+                    if len(self._parts) >= MEMO_PARTS:
                         self._parts.clear()
                     self._parts[part] = lead
             found.append(lead)
         if len(found) > 1:
-            scores, ids, losses, _ = zip(*found)
-            lead = sum(scores), tuple(itertools.chain.from_iterable(ids)), min(losses), word
+            scores, ids, losses = zip(*found)
+            lead = sum(scores), b"".join(ids), min(losses)
         if len(word) <= 64:
-            if len(self._words) > MEMO_WORDS:
+            if len(self._words) >= MEMO_WORDS:
                 self._words.clear()
             self._words[word] = lead
         return lead
 
-    def _forward(self, part: str) -> tuple[float, tuple[int, ...], float, str]:
+    def _forward(self, part: str) -> tuple[float, bytes, float]:
         """The forward pass alone: it tells the best path, and the best way to depart from it."""
-        if SPACE in part:
+        shown = part.replace(" ", SPACE)
+        if SPACE in part or not self._single.issuperset(shown):
             paths = self._part(part)
-            return *paths[0], paths[0][0] - paths[1][0] if len(paths) > 1 else math.inf, part
-        shown, get, longest = part.replace(" ", SPACE), self._score.get, self._longest
-        best, second, back, taken = [0.0], [0.0], [0], [None]
-        for end in range(1, len(part) + 1):
-            first = next_best = -math.inf
-            known = at = piece = None
-            for start in range(end - longest if end > longest else 0, end):
-                known = get(shown[start:end])
-                if known:
-                    score = best[start] + known[0]
-                    if score > first:
-                        first, next_best, at, piece = score, first, start, known[1]
-                    elif score > next_best:
-                        next_best = score
-            if not known:  # the character itself has no piece
-                ids = tuple(self._byte[b] for b in part[end - 1].encode())
-                score = best[end - 1] + self._byte_score * len(ids)
-                if score > first:
-                    first, next_best, at, piece = score, first, end - 1, ids
-                elif score > next_best:
-                    next_best = score
-            best.append(first)
-            second.append(next_best)
-            back.append(at)
-            taken.append(piece)
+            return paths[0][0], _packed(paths[0][1]), paths[0][0] - paths[1][0] if len(paths) > 1 else math.inf
+        best, taken = [0.0], [None]
+        first = second = -math.inf
+        # Of the pieces that end at a character, the longest comes first and the character itself last.
+        for _, arc in self._arcs.iter(shown):
+            length, score, _ = arc
+            score += best[-length]
+            if score > first:
+                first, second, chosen = score, first, arc
+            elif score > second:
+                second = score
+            if length == 1:
+                best.append(first)
+                taken.append((chosen, first - second))
+                first = second = -math.inf
         ids, loss, at = [], math.inf, len(part)
         while at:
-            loss = min(loss, best[at] - second[at])
-            piece = taken[at]
-            ids = [*piece, *ids] if isinstance(piece, tuple) else [piece, *ids]
-            at = back[at]
+            (length, _, piece), lost = taken[at]
+            if lost < loss:
+                loss = lost
+            ids.append(piece)
+            at -= length
+        ids.reverse()
         ids = tuple(ids)
         if self._encode:
             own = self._own(part)
             if own and own != ids:
                 ids, loss = own, 0.0
-        return best[-1], ids, loss, part
+        return best[-1], _packed(ids), loss
 
     def word(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
         """Up to N segmentations of one word, best first."""
@@ -228,31 +235,39 @@ class PieceLattice:
             del queue[self.n_best - len(done):]
         return done
 
-    def encode(self, text: str) -> list[tuple[float, list[int]]]:
-        """Up to N segmentations (score, ids) of the whole text, best first."""
+    def paths(self, text: str) -> list[tuple[float, bytes]]:
+        """Up to N segmentations (score, packed ids) of the whole text, best first."""
         if not text:
-            return [(0.0, [])]
+            return [(0.0, b"")]
         known, lead = self._words.get, self._lead
-        words = [known(w) or lead(w) for w in _WORDS.findall(" " + text)]
-        total = sum(w[0] for w in words)
-        losing = nsmallest(self.n_best - 1, ((w[2], k) for k, w in enumerate(words) if w[2] < math.inf))
-        paths = {k: self.word(words[k][3]) for _, k in losing}
-        # All N paths are the best one with a few words' ids replaced, last word first.
-        best = list(itertools.chain.from_iterable(w[1] for w in words))
-        starts = {k: sum(len(w[1]) for w in words[:k]) for k in paths}
+        words = _WORDS.findall(" " + text)
+        leads = [known(w) or lead(w) for w in words]
+        scores, ids, losses = zip(*leads)
+        total = sum(scores)
+        losing = nsmallest(self.n_best - 1, ((loss, k) for k, loss in enumerate(losses) if loss < math.inf))
+        paths = {k: self.word(words[k]) for _, k in losing}
+        # All N paths are the best one with a few words' ids replaced.
         out = []
         for loss, chosen in self._choices(paths):
-            ids = best.copy()
-            for k in sorted(chosen, reverse=True):
-                ids[starts[k]:starts[k] + len(words[k][1])] = paths[k][chosen[k]][1]
-            out.append((total - loss, ids))
+            own = list(ids)
+            for k, rank in chosen.items():
+                own[k] = _packed(paths[k][rank][1])
+            out.append((total - loss, b"".join(own)))
         return out
 
-    def decode(self, ids: list[int]) -> str:
+    def encode(self, text: str) -> list[tuple[float, list[int]]]:
+        """Up to N segmentations (score, ids) of the whole text, best first."""
+        return [(score, array("I", ids).tolist()) for score, ids in self.paths(text)]
+
+    def decode(self, ids: Iterable[int]) -> str:
         """The text that ``ids`` stand for."""
         return b"".join(map(self._shown.__getitem__, ids)).decode(errors="replace")[1:]
 
 
+def _offsets(sizes: Iterable[int]) -> pa.Array:
+    return pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+
+
 def encode_nbest(docs: DataFrame, model: bytes, n_best: int = 3, id_col: str = "doc_id", text_col: str = "text",
                  with_ids: bool = True) -> DataFrame:
     """The model's own segmentation of every text and the next best, N in all, and whether the first decodes to the text.
@@ -263,23 +278,33 @@ def encode_nbest(docs: DataFrame, model: bytes, n_best: int = 3, id_col: str = "
     empty: one segmentation without pieces.  Rows are independent of each other.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    path = pa.struct([("score", pa.float64()), ("n_pieces", pa.int64()), ("ids_crc32", pa.int64()),
-                      ("ids", pa.list_(pa.int32()))])
+
+    def rows(ids: list, exact: list[bool], found: list[list[tuple[float, bytes]]]) -> pa.RecordBatch:
+        scores, packed = zip(*(path for paths in found for path in paths))
+        sizes = np.array([len(p) // 4 for p in packed])
+        numbers = pa.array(np.frombuffer(b"".join(packed), np.int32))
+        pieces = pa.ListArray.from_arrays(_offsets(sizes), numbers) if with_ids else pa.nulls(len(sizes), pa.list_(pa.int32()))
+        paths = pa.StructArray.from_arrays([pa.array(scores), pa.array(sizes), pa.array(map(zlib.crc32, packed), pa.int64()), pieces],
+                                           ["score", "n_pieces", "ids_crc32", "ids"])
+        nbest = pa.ListArray.from_arrays(_offsets([len(p) for p in found]), paths)
+        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(exact), nbest], ["id", "round_trip", "nbest"])
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = PieceLattice(shared.value, n_best, model_first=True)
-        for whole in batches:
-            for first in range(0, whole.num_rows, 256):
-                batch = whole.slice(first, 256)
-                exact, found = [], []
-                for value in batch.column(1):
-                    text = value.as_py() or ""
-                    paths = lattice.encode(text)
-                    exact.append(lattice.decode(paths[0][1]) == text)
-                    found.append([{"score": s, "n_pieces": len(ids), "ids_crc32": zlib.crc32(array("I", ids).tobytes()),
-                                   "ids": ids if with_ids else None} for s, ids in paths])
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(exact), pa.array(found, pa.list_(path))],
-                                                 ["id", "round_trip", "nbest"])
+        ids, exact, found, held = [], [], [], 0
+        for batch in batches:
+            for number, value in zip(batch.column(0), batch.column(1)):
+                text = value.as_py() or ""
+                paths = lattice.paths(text)
+                ids.append(number.as_py())
+                exact.append(lattice.decode(array("I", paths[0][1])) == text)
+                found.append(paths)
+                held += sum(len(packed) for _, packed in paths)
+                if len(ids) >= BLOCK_ROWS or held >= BLOCK_BYTES:
+                    yield rows(ids, exact, found)
+                    ids, exact, found, held = [], [], [], 0
+        if ids:
+            yield rows(ids, exact, found)
 
     narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     return narrow.mapInArrow(segment, "id long, round_trip boolean, nbest array<struct<score double, n_pieces long, "
