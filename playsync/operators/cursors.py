@@ -35,14 +35,22 @@ def choose_scan_mode(media_servers: DataFrame, sync_cursors: DataFrame, scan_log
     process start).  Full when there is no cursor or the cycle is a multiple
     of ``full_every`` (a 360-minute full interval over 5-minute cycles).
     """
-    enabled = media_servers.filter(F.col("enabled"))
-    cursors = lookup_cursors(enabled, sync_cursors)
+    return scan_settings(next_scans(media_servers, sync_cursors, scan_log), full_every)
+
+
+def next_scans(media_servers: DataFrame, sync_cursors: DataFrame, scan_log: DataFrame) -> DataFrame:
+    """Cursor and next cycle number of every enabled server and type."""
+    cursors = lookup_cursors(media_servers.filter(F.col("enabled")), sync_cursors)
     last = scan_log.groupBy("account_id").agg(F.max("cycle").alias("_last"))
-    out = cursors.join(last, "account_id", "left").withColumn(
-        "cycle", F.coalesce(F.col("_last") + 1, F.lit(0)).cast("bigint"))
+    return cursors.join(last, "account_id", "left").withColumn(
+        "cycle", F.coalesce(F.col("_last") + 1, F.lit(0)).cast("bigint")).drop("_last")
+
+
+def scan_settings(scans: DataFrame, full_every: int = 72, keep: tuple[str, ...] = ()) -> DataFrame:
+    """How each scan reads its server, from its ``cycle`` and ``last_sync``; ``keep`` names columns to pass on."""
     is_full = F.col("last_sync").isNull() | (F.col("cycle") % full_every == 0)
-    return out.select(
-        "server", "account_id", "item_type", "cycle", is_full.alias("is_full"),
+    return scans.select(
+        *keep, "server", "account_id", "item_type", "cycle", is_full.alias("is_full"),
         F.when(~is_full, F.col("last_sync")).alias("since"),
         F.when(is_full, F.lit(500)).otherwise(F.lit(25)).cast("int").alias("page_size"),
         (~is_full).alias("newest_first"))

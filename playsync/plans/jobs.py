@@ -16,7 +16,7 @@ from playsync.operators.joins import release_lookups
 from playsync.operators import audits
 from playsync.operators import cache as cache_ops
 from playsync.operators import cursors as cursor_ops
-from playsync.operators import delivery, ingest, matching, reconcile, repair, stats, throttle
+from playsync.operators import delivery, history, ingest, matching, reconcile, repair, stats, throttle
 from playsync.operators import split_titles as split_titles_ops
 from playsync.plans import catch_up, converge, cycle
 from playsync.plans.output import append_to, write_version
@@ -144,6 +144,10 @@ def rescue_plays(spark: SparkSession, root: str) -> DataFrame:
     return repair.rescue_plays(_t(spark, root, "item_cache"), _t(spark, root, "catalog_pages"), _t(spark, root, "scan_log"))
 
 
+def watch_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.watch_history(*[_t(spark, root, n) for n in ("item_cache", "catalog_pages", "scan_log", "call_log")])
+
+
 def missing_titles(spark: SparkSession, root: str) -> DataFrame:
     return matching.missing_titles(_t(spark, root, "item_cache"), _t(spark, root, "media_servers"))
 
@@ -451,11 +455,17 @@ def cache_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sync_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Every write emitted by continuous sync cycles over the landed pages."""
+    """Every write emitted by continuous sync cycles over the landed pages.
+
+    The scans that accepted triggers ask for are written as well.
+    """
     state = f"{run_folder(spark, 'sync_stream')}/state"
     pages, scans, items, cursors, servers = (read_table(spark, root, n) for n in (
         "catalog_pages", "scan_log", "item_cache", "sync_cursors", "media_servers"))
     users = _resolved(spark, root)
+    run_until_drained(cycle_stream_ops.start_triggered_scans(
+        spark, table_glob(root, "webhook_requests"), read_table(spark, root, "webhook_requests").schema, scans, cursors, servers,
+        state, f"{state}_triggers"))
     run_until_drained(cycle_stream_ops.start_sync_stream(
         spark, table_glob(root, "catalog_pages"), pages.schema, scans, items, cursors, servers, users,
         state, f"{state}_progress"))

@@ -9,9 +9,11 @@ for the whole cycle, and only servers scanned in that cycle get writes.
 A write already emitted with the same target and play date is not emitted
 again, so an unchanged plan is not pushed twice.  Cursors move as a cycle
 would move them: to the scan's start when the target needs nothing, else to
-one second before the oldest play date pushed to it.  Webhook triggers are
-throttled by their own stream, which decides when a deployment starts a
-fetch; here they only need to be recorded.
+one second before the oldest play date pushed to it.
+
+Webhook triggers start cycles through a stream of their own: for every accepted
+trigger it writes the scans to run (``scans_due/batch=<id>``), read from the
+cursors as they stand.  The pages that these scans fetch land in the page stream.
 """
 
 from __future__ import annotations
@@ -23,12 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from playsync.operators.cursors import next_scans, scan_settings
 from playsync.operators.delivery import latest_cycle_scans, update_requests
 from playsync.operators.joins import lookup_join
 from playsync.operators.reconcile import plan_updates
 from playsync.plans.cycle import cycle_targets
 from playsync.streaming.cache import LOG_SCHEMA, start_cache_stream
-from playsync.streaming.common import path_exists
+from playsync.streaming.common import landed_stream, path_exists
+from playsync.streaming.triggers import trigger_decisions
 from playsync.tables import ITEM_KEY
 
 REQUEST_SCHEMA = T.StructType([
@@ -95,6 +99,33 @@ def plan_on_version(spark: SparkSession, scan_log: DataFrame, sync_cursors: Data
     return on_version
 
 
+def start_triggered_scans(spark: SparkSession, source: str, request_schema: T.StructType, scan_log: DataFrame,
+                          sync_cursors: DataFrame, media_servers: DataFrame, state_dir: str, checkpoint: str,
+                          available_now: bool = True, max_files_per_trigger: int | None = None,
+                          processing_time: str = "5 seconds") -> StreamingQuery:
+    """Start turning accepted triggers into scans of their account's enabled servers; see :func:`triggered_scans`.
+
+    An account's cycles are numbered on from its last logged one.  A micro-batch
+    that is replayed after a stop writes its own scans again, so none is lost or
+    doubled.
+    """
+    def order(batch: DataFrame, batch_id: int) -> None:
+        cursors = _previous_cursors(spark, state_dir, 1 << 62, sync_cursors)
+        started = batch.filter("accepted").select("event_id", "account_id", F.timestamp_micros("ts_micros").alias("ts"), "accepted_before")
+        scans = started.join(next_scans(media_servers, cursors, scan_log), "account_id")
+        scans = scans.withColumn("cycle", F.col("cycle") + F.col("accepted_before"))
+        scan_settings(scans, keep=("event_id", "ts")).write.mode("overwrite").parquet(f"{state_dir}/scans_due/batch={batch_id:012d}")
+
+    decisions = trigger_decisions(landed_stream(spark, source, request_schema, max_files_per_trigger))
+    writer = decisions.writeStream.foreachBatch(order).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)).start()
+
+
+def triggered_scans(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The scans that accepted triggers asked for: per trigger (``event_id``), one for each enabled server and type."""
+    return spark.read.parquet(f"{state_dir}/scans_due")
+
+
 def _previous_cursors(spark: SparkSession, state_dir: str, batch_id: int, sync_cursors: DataFrame) -> DataFrame:
     latest = None
     if path_exists(spark, f"{state_dir}/cursors"):

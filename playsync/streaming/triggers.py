@@ -29,28 +29,30 @@ OUTPUT_SCHEMA = T.StructType([
     T.StructField("account_id", T.LongType()),
     T.StructField("ts_micros", T.LongType()),
     T.StructField("accepted", T.BooleanType()),
+    T.StructField("accepted_before", T.LongType()),
 ])
-STATE_SCHEMA = T.StructType([T.StructField("last_accepted", T.LongType())])
+STATE_SCHEMA = T.StructType([T.StructField("last_accepted", T.LongType()), T.StructField("n_accepted", T.LongType())])
 
 
 def _decide(cooldown_micros: int):
     def decide(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True).sort_values(["ts_micros", "event_id"], kind="mergesort")
-        last = state.get[0] if state.exists else None
+        last, before = state.get if state.exists else (None, 0)
         ts = rows["ts_micros"].to_numpy(dtype=np.int64)
         accepted = np.zeros(len(ts), dtype=bool)
         for i, t in enumerate(ts):
             if last is None or t >= last + cooldown_micros:
                 accepted[i] = True
                 last = int(t)
-        state.update((last,))
+        counted = before + np.cumsum(accepted)
+        state.update((last, int(counted[-1])))
         yield pd.DataFrame({"event_id": rows["event_id"].to_numpy(), "account_id": rows["account_id"].to_numpy(),
-                            "ts_micros": ts, "accepted": accepted})
+                            "ts_micros": ts, "accepted": accepted, "accepted_before": counted - accepted})
     return decide
 
 
 def trigger_decisions(requests: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS) -> DataFrame:
-    """Accepted or rejected, per trigger of a webhook request stream."""
+    """Accepted or rejected, per trigger of a webhook request stream, and how many its account had accepted before."""
     ship_code_by_value()
     triggers = (requests.filter((F.col("method") == "POST") & (F.col("path") == WEBHOOK_PATH))
                 .dropDuplicates(["event_id"])

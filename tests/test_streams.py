@@ -111,6 +111,40 @@ def test_continuous_cycles_emit_the_writes_of_a_batch_cycle(spark):
     assert sorted(emitted) == sorted(jobs.sync_cycle(spark, root).select(*key).collect())
 
 
+def test_accepted_triggers_start_scans_across_restart(spark):
+    """Every accepted trigger starts one cycle, numbered on per account, however often the stream stops."""
+    from collections import defaultdict
+
+    from playsync.streaming import cycles
+
+    requests, scans, cursors, servers = (read_table(spark, root(), n) for n in (
+        "webhook_requests", "scan_log", "sync_cursors", "media_servers"))
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cut = requests.agg(F.expr("percentile_approx(unix_micros(ts), 0.5)")).first()[0]
+    requests.filter(F.unix_micros("ts") < cut).coalesce(1).write.parquet(f"{work}/landed/phase0/a")
+    requests.filter(F.unix_micros("ts") >= cut).coalesce(1).write.parquet(f"{work}/landed/phase1/b")
+    requests.filter("event_id % 3 = 0").coalesce(1).write.parquet(f"{work}/landed/phase1/again")
+    for phase in ("phase0", "phase[01]"):
+        run_until_drained(cycles.start_triggered_scans(
+            spark, f"{work}/landed/{phase}/*", requests.schema, scans, cursors, servers, f"{work}/state", f"{work}/ck"))
+    modes, accepted = defaultdict(list), defaultdict(list)
+    for r in jobs.choose_scan_mode(spark, root()).collect():
+        modes[r.account_id].append(r)
+    for r in throttle_triggers(requests).filter("accepted").collect():
+        accepted[r.account_id].append((r.ts, r.event_id))
+    stored = {(r.server, r.item_type): r.last_sync for r in cursors.collect()}
+    expected = []
+    for account, started in accepted.items():
+        for k, (ts, event) in enumerate(sorted(started)):
+            for m in modes[account]:
+                since = stored.get((m.server, m.item_type))
+                full = since is None or (m.cycle + k) % 72 == 0
+                expected.append((event, ts, m.server, account, m.item_type, m.cycle + k, full, None if full else since))
+    got = cycles.triggered_scans(spark, f"{work}/state")
+    assert expected and rows_of(got.select("event_id", "ts", "server", "account_id", "item_type", "cycle", "is_full", "since").collect()) \
+        == rows_of(expected)
+
+
 def test_cache_stream_applies_good_scans_without_a_full_chain(spark):
     """One full page of a catalogue that claims four; made-up titles."""
     import json
