@@ -28,7 +28,7 @@ import zlib
 from array import array
 from collections.abc import Iterable, Iterator
 from heapq import nsmallest
-from operator import itemgetter
+from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +37,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 _WORDS = re.compile(r" *[^ ]+| +")
-MEMO_WORDS = 200_000
-MEMO_PARTS = 400_000
+MEMO_WORDS, MEMO_PATHS = 500_000, 20_000
 BLOCK_ROWS, BLOCK_BYTES = 256, 32 << 20
 _first = itemgetter(0)
 
@@ -93,37 +92,38 @@ class PieceLattice:
         # In front of a part that starts within a word, a character of no piece keeps the model from adding a space to it.
         self._guard = next(c for c in map(chr, range(1, 0x3000)) if c not in held and processor.encode(c)[-1] in values)
         self._guard_ids = len(processor.encode(self._guard))
-        self._words: dict[str, tuple[float, bytes, float]] = {}
-        self._parts: dict[str, tuple[float, bytes, float]] = {}
+        # Of words and of their parts: the best score, the packed ids, and what the second best path loses.
+        self._memo: dict[str, tuple[float, bytes, float]] = {}
+        self._paths: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
 
     def _cut(self, word: str) -> list[str]:
         """The parts of a word that no piece leaves."""
         pairs = self._pairs
-        cuts = [0, *(k for k in range(1, len(word)) if word[k - 1:k + 1] not in pairs), len(word)]
+        if pairs.issuperset(map(add, word, word[1:])):
+            return [word]
+        cuts = [0, *(k for k, pair in enumerate(map(add, word, word[1:]), 1) if pair not in pairs), len(word)]
         return [word[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def _lead(self, word: str) -> tuple[float, bytes, float]:
-        """A word's best score, its packed ids, and what the second best path loses (infinite if there is none)."""
-        found = []
-        for part in self._cut(word):
-            lead = self._parts.get(part)
-            if lead is None:
-                lead = self._forward(part)
-                if len(part) <= 64:
-                    if len(self._parts) >= MEMO_PARTS:
-                        self._parts.clear()
-                    self._parts[part] = lead
-            found.append(lead)
-        if len(found) > 1:
-            scores, ids, losses = zip(*found)
-            lead = sum(scores), b"".join(ids), min(losses)
-        if len(word) <= 64:
-            if len(self._words) >= MEMO_WORDS:
-                self._words.clear()
-            self._words[word] = lead
-        return lead
-
-    def _forward(self, part: str) -> tuple[float, bytes, float]:
+    def _leads(self, words: list[str]) -> list[tuple[float, bytes, float]]:
+        """Each word's best score and packed ids, and what its second best path loses (infinite if there is none)."""
+        memo = self._memo
+        leads = list(map(memo.get, words))
+        if None not in leads:
+            return leads
+        if len(memo) > MEMO_WORDS:
+            memo.clear()
+        cuts = {word: self._cut(word) for word in dict.fromkeys(words) if word not in memo}
+        parts = [part for part in dict.fromkeys(itertools.chain.from_iterable(cuts.values())) if part not in memo]
+        found = dict(zip(parts, map(self._forward, parts, self._own(parts))))
+        for word, cut in cuts.items():
+            if len(cut) > 1:
+                scores, ids, losses = zip(*(found.get(part) or memo[part] for part in cut))
+                found[word] = sum(scores), b"".join(ids), min(losses)
+        leads = [found.get(word) or memo[word] for word in words]
+        memo.update((word, lead) for word, lead in found.items() if len(word) <= 64)
+        return leads
+
+    def _forward(self, part: str, own: tuple[int, ...]) -> tuple[float, bytes, float]:
         """The forward pass alone: it tells the best path, and the best way to depart from it."""
         shown = part.replace(" ", SPACE)
         if SPACE in part or not self._single.issuperset(shown):
@@ -152,12 +152,21 @@ class PieceLattice:
             at -= length
         ids.reverse()
         ids = tuple(ids)
-        if self._encode:
-            own = self._own(part)
-            if own and own != ids:
-                ids, loss = own, 0.0
+        if own and own != ids:
+            ids, loss = own, 0.0
         return best[-1], _packed(ids), loss
 
+    def _known_paths(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
+        """As :meth:`word`; the words that lose least come up in many texts."""
+        paths = self._paths.get(word)
+        if paths is None:
+            paths = self.word(word)
+            if len(word) <= 64:
+                if len(self._paths) >= MEMO_PATHS:
+                    self._paths.clear()
+                self._paths[word] = paths
+        return paths
+
     def word(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
         """Up to N segmentations of one word, best first."""
         parts = [self._part(part) for part in self._cut(word)]
@@ -180,15 +189,21 @@ class PieceLattice:
     def _part(self, part: str) -> list[tuple[float, tuple[int, ...]]]:
         """Up to N segmentations of a part that no piece leaves, led by the model's own."""
         found = self._search(part)
-        own = self._own(part) if self._encode else ()
+        own = self._own([part])[0]
         if not own or own == found[0][1]:
             return found
         return [(found[0][0], own), *(path for path in found if path[1] != own)][:self.n_best]
 
-    def _own(self, part: str) -> tuple[int, ...]:
-        """The model's segmentation of a part; nothing if that would change the text."""
-        own = tuple(self._encode(part[1:]) if part[0] == " " else self._encode(self._guard + part)[self._guard_ids:])
-        return own if b"".join(map(self._shown.__getitem__, own)) == part.encode() else ()
+    def _own(self, parts: list[str]) -> list[tuple[int, ...]]:
+        """The model's segmentation of each part; nothing where that would change the text, or unless it is to lead."""
+        if not self._encode:
+            return [()] * len(parts)
+        found = []
+        encoded = self._encode([part[1:] if part[0] == " " else self._guard + part for part in parts], num_threads=1)
+        for part, ids in zip(parts, encoded):
+            own = tuple(ids if part[0] == " " else ids[self._guard_ids:])
+            found.append(own if b"".join(map(self._shown.__getitem__, own)) == part.encode() else ())
+        return found
 
     def _search(self, part: str) -> list[tuple[float, tuple[int, ...]]]:
         shown, table, longest = part.replace(" ", SPACE), self._score, self._longest
@@ -239,13 +254,11 @@ class PieceLattice:
         """Up to N segmentations (score, packed ids) of the whole text, best first."""
         if not text:
             return [(0.0, b"")]
-        known, lead = self._words.get, self._lead
         words = _WORDS.findall(" " + text)
-        leads = [known(w) or lead(w) for w in words]
-        scores, ids, losses = zip(*leads)
+        scores, ids, losses = zip(*self._leads(words))
         total = sum(scores)
-        losing = nsmallest(self.n_best - 1, ((loss, k) for k, loss in enumerate(losses) if loss < math.inf))
-        paths = {k: self.word(words[k]) for _, k in losing}
+        losing = nsmallest(self.n_best - 1, zip(losses, itertools.count()))
+        paths = {k: self._known_paths(words[k]) for loss, k in losing if loss < math.inf}
         # All N paths are the best one with a few words' ids replaced.
         out = []
         for loss, chosen in self._choices(paths):
