@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 _WORDS = re.compile(r" *[^ ]+| +")
-MEMO_WORDS, MEMO_PATHS = 500_000, 20_000
+MEMO_WORDS, MEMO_PATHS = 250_000, 20_000
 BLOCK_ROWS, BLOCK_BYTES = 256, 32 << 20
 _first = itemgetter(0)
 
@@ -89,11 +89,14 @@ class PieceLattice:
         self._pairs = {shown[k:k + 2] for i, piece in enumerate(self.pieces) if i not in values
                        for shown in [piece.replace(SPACE, " ")] for k in range(len(shown) - 1)}
         held = set("".join(self.pieces))
-        # In front of a part that starts within a word, a character of no piece keeps the model from adding a space to it.
-        self._guard = next(c for c in map(chr, range(1, 0x3000)) if c not in held and processor.encode(c)[-1] in values)
-        self._guard_ids = len(processor.encode(self._guard))
+        # The model merges nothing across a character of no piece, so many parts can be encoded at once with it between them.
+        # Characters for private use are rare in texts, and their first byte stands for nothing else.
+        self._guard = next(c for c in map(chr, range(0xE000, 0xF000)) if c not in held
+                           and processor.encode(c)[-3:] == [self._byte.get(b) for b in c.encode()])
+        self._guard_id = self._byte[0xEE]
         # Of words and of their parts: the best score, the packed ids, and what the second best path loses.
         self._memo: dict[str, tuple[float, bytes, float]] = {}
+        self._older: dict[str, tuple[float, bytes, float]] = {}
         self._paths: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
 
     def _cut(self, word: str) -> list[str]:
@@ -111,8 +114,12 @@ class PieceLattice:
         if None not in leads:
             return leads
         if len(memo) > MEMO_WORDS:
-            memo.clear()
-        cuts = {word: self._cut(word) for word in dict.fromkeys(words) if word not in memo}
+            self._older, self._memo = memo, {}
+            memo = self._memo
+        older = self._older
+        missing = {word: older.get(word) for word in dict.fromkeys(words) if word not in memo}
+        memo.update((word, lead) for word, lead in missing.items() if lead)
+        cuts = {word: self._cut(word) for word, lead in missing.items() if not lead}
         parts = [part for part in dict.fromkeys(itertools.chain.from_iterable(cuts.values())) if part not in memo]
         found = dict(zip(parts, map(self._forward, parts, self._own(parts))))
         for word, cut in cuts.items():
@@ -123,8 +130,11 @@ class PieceLattice:
         memo.update((word, lead) for word, lead in found.items() if len(word) <= 64)
         return leads
 
-    def _forward(self, part: str, own: tuple[int, ...]) -> tuple[float, bytes, float]:
-        """The forward pass alone: it tells the best path, and the best way to depart from it."""
+    def _forward(self, part: str, own: list[int]) -> tuple[float, bytes, float]:
+        """The forward pass alone: it tells the best path, and the best way to depart from it.
+
+        ``own``, the model's segmentation, takes the best path's place.
+        """
         shown = part.replace(" ", SPACE)
         if SPACE in part or not self._single.issuperset(shown):
             paths = self._part(part)
@@ -151,8 +161,7 @@ class PieceLattice:
             ids.append(piece)
             at -= length
         ids.reverse()
-        ids = tuple(ids)
-        if own and own != ids:
+        if own and own != ids and self._stands_for(own, part):
             ids, loss = own, 0.0
         return best[-1], _packed(ids), loss
 
@@ -189,22 +198,34 @@ class PieceLattice:
     def _part(self, part: str) -> list[tuple[float, tuple[int, ...]]]:
         """Up to N segmentations of a part that no piece leaves, led by the model's own."""
         found = self._search(part)
-        own = self._own([part])[0]
-        if not own or own == found[0][1]:
+        own = tuple(self._own([part])[0])
+        if not own or own == found[0][1] or not self._stands_for(own, part):
             return found
         return [(found[0][0], own), *(path for path in found if path[1] != own)][:self.n_best]
 
-    def _own(self, parts: list[str]) -> list[tuple[int, ...]]:
-        """The model's segmentation of each part; nothing where that would change the text, or unless it is to lead."""
+    def _stands_for(self, ids: Iterable[int], part: str) -> bool:
+        return b"".join(map(self._shown.__getitem__, ids)) == part.encode()
+
+    def _own(self, parts: list[str]) -> list[list[int]]:
+        """The model's segmentation of each part; nothing unless it is to lead."""
         if not self._encode:
-            return [()] * len(parts)
-        found = []
-        encoded = self._encode([part[1:] if part[0] == " " else self._guard + part for part in parts], num_threads=1)
-        for part, ids in zip(parts, encoded):
-            own = tuple(ids if part[0] == " " else ids[self._guard_ids:])
-            found.append(own if b"".join(map(self._shown.__getitem__, own)) == part.encode() else ())
+            return [[]] * len(parts)
+        guard, between = self._guard, self._guard_id
+        ids = self._encode(guard + guard.join(parts))
+        found, start = [], ids.index(between) + 3
+        for _ in parts[1:]:
+            end = ids.index(between, start)
+            found.append(ids[start:end])
+            start = end + 3
+        found.append(ids[start:])
+        if between in found[-1]:  # some part holds such a character itself
+            return [self._own_alone(part) for part in parts]
         return found
 
+    def _own_alone(self, part: str) -> list[int]:
+        ids = self._encode(self._guard + part)
+        return ids[ids.index(self._guard_id) + 3:]
+
     def _search(self, part: str) -> list[tuple[float, tuple[int, ...]]]:
         shown, table, longest = part.replace(" ", SPACE), self._score, self._longest
         literal = SPACE in part
@@ -290,7 +311,8 @@ def encode_nbest(docs: DataFrame, model: bytes, n_best: int = 3, id_col: str = "
     32-bit numbers) and ``ids`` (null unless ``with_ids``).  A null text is
     empty: one segmentation without pieces.  Rows are independent of each other.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # A worker process keeps its copy of a broadcast value, and in it the words found so far, from one task to the next.
+    shared = docs.sparkSession.sparkContext.broadcast({"model": model})
 
     def rows(ids: list, exact: list[bool], found: list[list[tuple[float, bytes]]]) -> pa.RecordBatch:
         scores, packed = zip(*(path for paths in found for path in paths))
@@ -303,7 +325,10 @@ def encode_nbest(docs: DataFrame, model: bytes, n_best: int = 3, id_col: str = "
         return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(exact), nbest], ["id", "round_trip", "nbest"])
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = PieceLattice(shared.value, n_best, model_first=True)
+        kept = shared.value
+        if "lattice" not in kept:
+            kept["lattice"] = PieceLattice(kept["model"], n_best, model_first=True)
+        lattice = kept["lattice"]
         ids, exact, found, held = [], [], [], 0
         for batch in batches:
             for number, value in zip(batch.column(0), batch.column(1)):
