@@ -38,14 +38,14 @@ DECISION_SCHEMA = T.StructType([
 ])
 
 
-def accept_leading_edge(ts_micros: np.ndarray, cooldown_micros: int) -> np.ndarray:
-    """Accepted flags for the sorted times of one burst.
+def accept_leading_edge(ts_micros: np.ndarray, cooldown_micros: int, last_accepted: int | None = None) -> np.ndarray:
+    """Accepted flags for sorted times of one burst, of which ``last_accepted`` may have come before.
 
     Jumps from each accepted time to the first time at least one cooldown
     later, so the work is proportional to the accepted triggers.
     """
     accepted = np.zeros(len(ts_micros), dtype=bool)
-    i = 0
+    i = 0 if last_accepted is None else int(np.searchsorted(ts_micros, last_accepted + cooldown_micros, side="left"))
     n = len(ts_micros)
     while i < n:
         accepted[i] = True
@@ -53,39 +53,29 @@ def accept_leading_edge(ts_micros: np.ndarray, cooldown_micros: int) -> np.ndarr
     return accepted
 
 
-def _fold_sorted(pdf: pd.DataFrame, cooldown_micros: int) -> pd.DataFrame:
-    """Fold every burst of rows sorted by (burst, ts, event_id)."""
-    ts = pdf["ts_micros"].to_numpy(dtype=np.int64)
-    burst = pdf["burst_id"].to_numpy()
-    accepted = np.zeros(len(pdf), dtype=bool)
-    bounds = np.flatnonzero(np.r_[True, burst[1:] != burst[:-1], True])
-    for s, e in zip(bounds[:-1], bounds[1:]):
-        accepted[s:e] = accept_leading_edge(ts[s:e], cooldown_micros)
-    return pd.DataFrame({"event_id": pdf["event_id"].to_numpy(), "account_id": pdf["account_id"].to_numpy(),
-                         "ts_micros": ts, "accepted": accepted})
-
-
 def _fold_partition(cooldown_micros: int):
     """Fold the bursts of one partition, batch by batch.
 
-    Rows arrive sorted by burst; only the last burst of a batch can continue
-    in the next batch, so it is carried over and folded once complete.
+    Rows arrive sorted by (burst, ts, event_id).  A burst may go on over any number
+    of batches: only its last accepted time is carried from one to the next.
     """
     def fold(batches):
-        carry = None
+        burst = last = None
         for batch in batches:
-            if carry is not None:
-                batch = pd.concat([carry, batch], ignore_index=True)
             if batch.empty:
                 continue
-            last = batch["burst_id"].iloc[-1]
-            tail = batch["burst_id"].to_numpy() == last
-            carry = batch[tail]
-            done = batch[~tail]
-            if not done.empty:
-                yield _fold_sorted(done, cooldown_micros)
-        if carry is not None and not carry.empty:
-            yield _fold_sorted(carry, cooldown_micros)
+            ts = batch["ts_micros"].to_numpy(dtype=np.int64)
+            bursts = batch["burst_id"].to_numpy()
+            accepted = np.zeros(len(ts), dtype=bool)
+            bounds = np.flatnonzero(np.r_[True, bursts[1:] != bursts[:-1], True])
+            for s, e in zip(bounds[:-1], bounds[1:]):
+                if bursts[s] != burst:
+                    burst, last = bursts[s], None
+                accepted[s:e] = accept_leading_edge(ts[s:e], cooldown_micros, last)
+                if accepted[s:e].any():
+                    last = int(ts[s:e][accepted[s:e]][-1])
+            yield pd.DataFrame({"event_id": batch["event_id"].to_numpy(), "account_id": batch["account_id"].to_numpy(),
+                                "ts_micros": ts, "accepted": accepted})
     return fold
 
 

@@ -6,7 +6,9 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
+import random
 
 import pytest
 
@@ -141,6 +143,30 @@ def test_cooldowns_longer_than_an_hour(spark):
     assert got == {0, 121, 241, 600}
 
 
+def test_a_burst_over_many_batches_equals_the_plain_loop(spark):
+    """Triggers never 30 seconds apart for hours, read seven rows at a time."""
+    draw = random.Random(5)
+    times = {account: list(itertools.accumulate(draw.choice([0, 0.25, 3, 14, 29, 29.999999]) for _ in range(1500)))
+             for account in (1, 2)}
+    rows = [(account * 10_000 + k, account, at(s)) for account, seconds in times.items() for k, s in enumerate(seconds)]
+    expected, last = set(), {}
+    for event, account, ts in rows:
+        if account not in last or ts - last[account] >= dt.timedelta(seconds=30):
+            expected.add(event)
+            last[account] = ts
+    draw.shuffle(rows)
+    triggers = spark.createDataFrame(rows, "event_id bigint, account_id bigint, ts timestamp")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "7")
+    try:
+        got = throttle_decisions(triggers).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(got) == len(rows)
+    assert {r.event_id for r in got if r.accepted} == expected
+
+
 def test_without_a_transport_nothing_counts_as_sent(spark):
     requests = spark.createDataFrame([("a", "Movie", "1", "/p", "{}")],
                                      "server string, item_type string, local_id string, path string, body string")
