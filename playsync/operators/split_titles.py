@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playsync.operators.components import connected_components
-from playsync.operators.joins import lookup_join
 from playsync.operators.matching import with_match_keys
-from playsync.tables import distinct_items
+from playsync.session import ensure_checkpoint_dir
+from playsync.tables import ITEM_KEY, distinct_items
 
 COPY = ["title", "match_key", "server"]
 
@@ -25,20 +25,25 @@ def _ids() -> Column:
     return F.array_compact(F.array(*named))
 
 
-def titled_copies(item_cache: DataFrame) -> DataFrame:
-    """``account_id, item_type, title, match_key, server, watched_date, copies`` of all copies with an ID.
+def split_copies(item_cache: DataFrame) -> DataFrame:
+    """``account_id, item_type, title, match_key, server, watched_date, copies`` of the copies of split titles.
 
     Copies are one title if a chain of shared IDs connects them.  Links run
     between IDs, not copies, so a title held by very many copies is no larger a
-    graph than one held twice.  Copies without IDs are titles of their own.
+    graph than one held twice.  A copy's match key comes from its best ID, so the
+    best IDs alone show which titles are split.
     """
-    keyed = with_match_keys(distinct_items(item_cache)).withColumn("ids", _ids()).filter(F.size("ids") > 0)
+    narrow = (with_match_keys(item_cache).filter(F.size(_ids()) > 0)
+              .select(*ITEM_KEY, "account_id", "imdb_id", "tmdb_id", "tvdb_id", "match_key", "watched_date"))
+    keyed = distinct_items(narrow).checkpoint().withColumn("ids", _ids()).withColumn("id", F.col("ids")[0])
     pairs = keyed.filter(F.size("ids") > 1).select("ids").distinct()
     links = pairs.select(F.col("ids")[0].alias("a"), F.explode(F.slice("ids", 2, 2)).alias("b"))
     titles = connected_components(links).select(F.col("node").alias("id"), F.col("root").alias("title"))
-    counted = (keyed.groupBy("account_id", "item_type", F.col("ids")[0].alias("id"), "match_key", "server", "watched_date")
-               .agg(F.count("*").alias("copies")))
-    return (counted.join(titles, "id", "left").withColumn("title", F.coalesce("title", "id")).drop("id"))
+    best = keyed.select("id").distinct().join(titles, "id").checkpoint()
+    split = best.groupBy("title").agg(F.count("*").alias("ids")).filter("ids > 1")
+    return (keyed.select("account_id", "item_type", "id", "match_key", "server", "watched_date")
+            .join(best.join(split.select("title"), "title", "left_semi"), "id")
+            .groupBy("account_id", "item_type", "title", "match_key", "server", "watched_date").agg(F.count("*").alias("copies")))
 
 
 def _newest_elsewhere(dated: DataFrame) -> DataFrame:
@@ -73,9 +78,8 @@ def split_titles(item_cache: DataFrame) -> DataFrame:
     holds under another key.  The order of the input does not matter; identical
     repeated rows count once.
     """
-    copies = titled_copies(item_cache)
-    split = copies.groupBy("title").agg(F.min("match_key").alias("low"), F.max("match_key").alias("high")).filter("low <> high")
-    copies = lookup_join(copies, split.select("title"), ["title"], "left_semi").checkpoint()
+    ensure_checkpoint_dir(item_cache.sparkSession)
+    copies = split_copies(item_cache).checkpoint()
     newest = copies.groupBy(*COPY).agg(F.max("watched_date").alias("date"))
     behind = F.when(F.col("watched_date") < F.col("elsewhere"), F.col("copies")).otherwise(0)
     # Joined by server and key as well, so that a title with very many copies is spread.

@@ -75,3 +75,19 @@ def test_split_titles_equal_a_search_of_all_pairs(spark):
     assert sorted(map(tuple, got)) == sorted(expected)
     assert max(r.copies for r in got) == 3000 and max(len(r.match_keys) for r in got) > 40
     assert split_titles(items.filter(F.lit(False))).count() == 0
+
+
+def test_components_that_touch_only_through_larger_nodes(spark):
+    """Nodes that first join different neighbours still end in one component."""
+    links = [(1, 9), (2, 9), (2, 8), (3, 8), (3, 7), (20, 21), (30, 31), (30, 32)]
+    got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a int, b int")).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 7: 1, 8: 1, 9: 1, 20: 20, 21: 20, 30: 30, 31: 30, 32: 30}
+
+
+def test_only_ids_and_dates_are_shuffled(spark, monkeypatch):
+    """Names stay out of the stored copies, which every later step reads."""
+    from playsync.operators import split_titles as module
+    seen, distinct_items = [], module.distinct_items
+    monkeypatch.setattr(module, "distinct_items", lambda rows: seen.append(rows.columns) or distinct_items(rows))
+    module.split_titles(spark.createDataFrame([], ITEM_SCHEMA))
+    assert len(seen) == 1 and "name" not in seen[0] and "last_seen" not in seen[0]
