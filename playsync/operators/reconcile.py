@@ -36,6 +36,11 @@ _STATE = ["name", "series_name", "watched_date", "watched_progress", "watched_po
           "is_favorite"]
 
 
+def _state(rows: DataFrame) -> list[str]:
+    """The state columns that ``rows`` carry; a caller that needs only dates can leave out the others."""
+    return [c for c in _STATE if c in rows.columns]
+
+
 def is_newer(remote: Column, local: Column) -> Column:
     """Strictly newer and actually played: equal dates never update."""
     return (remote > F.coalesce(local, F.lit(0))) & (remote > 0)
@@ -48,7 +53,7 @@ def best_per_server(played: DataFrame) -> DataFrame:
     The record is packed into a struct whose field order is that ordering,
     so ``min`` picks it.
     """
-    rec = F.struct((-F.col("watched_date")).alias("neg_date"), "local_id", *_STATE)
+    rec = F.struct((-F.col("watched_date")).alias("neg_date"), "local_id", *_state(played))
     return played.groupBy(*TITLE_KEY, "server").agg(F.min(rec).alias("rec")).select(*TITLE_KEY, "server", "rec.*")
 
 
@@ -59,7 +64,7 @@ def best_two_servers(per_server: DataFrame) -> DataFrame:
     partition is bounded by the number of servers in the account.
     """
     order = Window.partitionBy(*TITLE_KEY).orderBy("neg_date", "server", "local_id")
-    rec = F.struct("server", "local_id", *_STATE)
+    rec = F.struct("server", "local_id", *_state(per_server))
     ranked = per_server.withColumn("rn", F.row_number().over(order)).filter("rn <= 2")
     return (ranked.groupBy(*TITLE_KEY)
             .agg(F.max(F.when(F.col("rn") == 1, rec)).alias("best"),
@@ -84,7 +89,7 @@ def plan_from_keyed(keyed: DataFrame, unique: bool = False) -> DataFrame:
                     F.col("d.server").alias("source_server"),
                     F.col("d.local_id").alias("source_local_id"),
                     "old_watched_date",
-                    *[F.col(f"d.{c}").alias(c) for c in _STATE]))
+                    *[F.col(f"d.{c}").alias(c) for c in _state(keyed)]))
 
 
 def plan_updates(items: DataFrame, unique: bool = False) -> DataFrame:
@@ -93,8 +98,10 @@ def plan_updates(items: DataFrame, unique: bool = False) -> DataFrame:
     One row per target (server, item_type, local_id) with the donor's server,
     local_id and state, and the target's old watched_date.  A title is never
     added to a server lacking it, and each local copy is updated separately.
+    Items may already carry their ``match_key``; the plan has the state columns
+    that they have.
     """
-    return plan_from_keyed(with_match_keys(items), unique)
+    return plan_from_keyed(items if "match_key" in items.columns else with_match_keys(items), unique)
 
 
 def _target_account(items: DataFrame, target: str) -> DataFrame:
@@ -160,16 +167,13 @@ def apply_plan(items: DataFrame, plan: DataFrame) -> DataFrame:
     The target row takes the donor's watched_date, progress, position and
     favourite flag; names and all other rows stay unchanged.
     """
-    new = plan.select(*ITEM_KEY,
-                      F.col("watched_date").alias("_wd"), F.col("watched_progress").alias("_wp"),
-                      F.col("watched_position_ticks").alias("_wt"), F.col("is_favorite").alias("_fav"))
+    taken = [c for c in ("watched_date", "watched_progress", "watched_position_ticks", "is_favorite") if c in items.columns]
+    new = plan.select(*ITEM_KEY, *[F.col(c).alias(f"_new_{c}") for c in taken])
     joined = items.join(new, ITEM_KEY, "left")
-    hit = F.col("_wd").isNotNull()
+    hit = F.col("_new_watched_date").isNotNull()
     return joined.select(*[
-        F.when(hit, F.col(src)).otherwise(F.col(c)).alias(c) if src else F.col(c)
-        for c, src in ((c, {"watched_date": "_wd", "watched_progress": "_wp",
-                            "watched_position_ticks": "_wt", "is_favorite": "_fav"}.get(c))
-                       for c in ITEM_COLUMNS)])
+        F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in taken else F.col(c)
+        for c in [*ITEM_COLUMNS, "match_key"] if c in items.columns])
 
 
 def donor_flows(plan: DataFrame) -> DataFrame:

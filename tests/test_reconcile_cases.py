@@ -131,3 +131,14 @@ def test_payload_says_played_with_zero_count(spark):
     assert json.loads(req.body) == {"IsFavorite": False, "PlaybackPositionTicks": TICKS, "PlayedPercentage": 37.5,
                                     "PlayCount": 0, "LastPlayedDate": "2024-01-02T09:00:00Z", "Played": True,
                                     "Key": "", "ItemId": ""}
+
+
+def test_plan_and_apply_on_keys_and_dates_alone(spark):
+    """Who needs an update depends on keys and dates, so a cache without names and progress will do."""
+    from playsync.operators.reconcile import apply_plan, plan_updates
+    items = spark.createDataFrame([("a", 1, "Movie", "1", "imdb_5", 100), ("b", 1, "Movie", "2", "imdb_5", 0)],
+                                  "server string, account_id long, item_type string, local_id string, match_key string, watched_date long")
+    plan = plan_updates(items, unique=True)
+    assert [(r.server, r.source_server, r.watched_date) for r in plan.collect()] == [("b", "a", 100)]
+    after = apply_plan(items, plan)
+    assert set(after.columns) == set(items.columns) and {r.watched_date for r in after.collect()} == {100}
