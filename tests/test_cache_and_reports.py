@@ -249,3 +249,12 @@ def test_cycle_report(spark, folder):
                 report[key][2].add(c.error)
     expected = [(a, cy, fs, fw, sorted(errs), fs == 0 and fw == 0) for (a, cy), (fs, fw, errs) in report.items()]
     assert rows_of(jobs.cycle_report(spark, root).collect()) == rows_of(expected)
+
+
+def test_table_with_a_folder_per_key_keeps_every_key(spark, tmp_path):
+    """A folder name cannot tell an empty key from a missing one; the returned rows can."""
+    from playsync.plans.output import write_version
+    rows = [("atlas", 1), ("", 2), (None, 3)]
+    got = write_version(spark.createDataFrame(rows, "server string, n int"), "outbox", "server", f"{tmp_path}/outbox", fmt="json")
+    assert sorted(got.collect(), key=lambda r: r.n) == rows
+    assert (tmp_path / "outbox" / "server=atlas").is_dir()
