@@ -36,8 +36,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from playsync.functions.dates import played_instant
-from playsync.operators.ingest import ingest_rows, scan_outcomes
-from playsync.operators.joins import release_lookups
+from playsync.operators.ingest import latest_rows, scan_outcomes
+from playsync.operators.joins import lookup_join, release_lookups
 from playsync.sources.pages import LandedPages, page_summary
 from playsync.streaming.common import landed_stream, path_exists
 from playsync.tables import ITEM_COLUMNS, ITEM_KEY, distinct_items
@@ -101,53 +101,36 @@ def apply_whole_scans(cache: DataFrame, pages: DataFrame, scan_log: DataFrame, s
     the applied full scans.
     """
     wanted = scan_log.join(scan_ids, "scan_id", "left_semi")
-    rows = ingest_rows(pages, wanted)
-    prior_cut = cutoffs_before.groupBy("server", "item_type").agg(F.max("cutoff").alias("_prior_cut"))
-    incoming = (rows.groupBy(*ITEM_KEY)
-                .agg(F.max(F.struct("started_at", "scan_id", "account_id", "started_sec", "name",
-                                    "series_name", "season_name", "imdb_id", "tmdb_id", "tvdb_id",
-                                    "runtime", "watched_date", "watched_progress",
-                                    "watched_position_ticks", "is_favorite")).alias("r"))
-                .select(*ITEM_KEY, "r.*")
-                .withColumnRenamed("started_sec", "last_seen")
-                .withColumn("_src_started", F.col("started_at")).withColumn("_src_scan", F.col("scan_id"))
-                .drop("started_at", "scan_id")
-                .join(prior_cut, ["server", "item_type"], "left")
-                .filter(F.col("_prior_cut").isNull() | (F.col("last_seen") >= F.col("_prior_cut")))
-                .drop("_prior_cut")
-                .select(*ITEM_COLUMNS, *_SRC))
-    old = cache.select(*ITEM_COLUMNS, *_SRC)
-    both = old.join(incoming.select(*ITEM_KEY, F.col("_src_started").alias("_in_started"),
-                                    F.col("_src_scan").alias("_in_scan")), ITEM_KEY, "left")
-    newer_in = F.col("_in_started").isNotNull() & (
-        F.col("_src_started").isNull()
-        | (F.struct(F.col("_in_started"), F.col("_in_scan")) > F.struct(F.col("_src_started"), F.col("_src_scan"))))
-    kept_old = both.filter(~newer_in).select(*ITEM_COLUMNS, *_SRC)
-    won_in = incoming.join(old.select(*ITEM_KEY, *_SRC).withColumnsRenamed(
-        {"_src_started": "_o_started", "_src_scan": "_o_scan"}), ITEM_KEY, "left").filter(
-        F.col("_o_started").isNull()
-        | (F.struct(F.col("_src_started"), F.col("_src_scan")) > F.struct(F.col("_o_started"), F.col("_o_scan")))
-    ).select(*ITEM_COLUMNS, *_SRC)
-    upserted = kept_old.unionByName(won_in)
     outcomes = scan_outcomes(wanted, pages)
     cutoffs = (outcomes.filter("is_full").select("scan_id", "server", "item_type",
                                                  F.col("started_sec").alias("cutoff")))
-    cut = cutoffs.groupBy("server", "item_type").agg(F.max("cutoff").alias("_cut"))
-    swept = (upserted.join(cut, ["server", "item_type"], "left")
-             .filter(F.col("_cut").isNull() | (F.col("last_seen") >= F.col("_cut")))
-             .select(*ITEM_COLUMNS, *_SRC))
-    return swept, cutoffs
+
+    def swept(rows: DataFrame, by: DataFrame) -> DataFrame:
+        latest = by.groupBy("server", "item_type").agg(F.max("cutoff").alias("_cut"))
+        return (lookup_join(rows, latest, ["server", "item_type"], "left", salt_cols=ITEM_KEY)
+                .filter(F.col("_cut").isNull() | (F.col("last_seen") >= F.col("_cut"))).drop("_cut"))
+
+    incoming = swept(latest_rows(pages, wanted).withColumnsRenamed(
+        {"started_sec": "last_seen", "started_at": "_src_started", "scan_id": "_src_scan"}), cutoffs_before)
+    # A row due for the sweep goes in either case; without it there is less to move to the upsert.
+    old, new = (rows.select(*ITEM_KEY, F.struct(*_SRC, *[c for c in ITEM_COLUMNS if c not in ITEM_KEY]).alias(name))
+                for rows, name in ((distinct_items(swept(cache, cutoffs)), "old"), (incoming, "new")))
+    wins = F.col("new").isNotNull() & (F.col("old._src_started").isNull() | (
+        F.struct("new._src_started", "new._src_scan") > F.struct("old._src_started", "old._src_scan")))
+    upserted = old.join(new, ITEM_KEY, "full_outer").select(*ITEM_KEY, F.when(wins, F.col("new")).otherwise(F.col("old")).alias("r"))
+    return swept(upserted.select(*ITEM_KEY, "r.*").select(*ITEM_COLUMNS, *_SRC), cutoffs), cutoffs
 
 
 def _staged(spark: SparkSession, state_dir: str, page_schema: T.StructType) -> DataFrame:
-    return (spark.read.parquet(f"{state_dir}/staged").select("batch", *[f.name for f in page_schema.fields])
-            .dropDuplicates(["scan_id", "start_index"]))
+    """All staged pages; repeated ones are still there, for whoever parses them to remove."""
+    return spark.read.parquet(f"{state_dir}/staged").select("batch", *[f.name for f in page_schema.fields])
 
 
 def _overdue(scan_log: DataFrame, staged: DataFrame, log: DataFrame, until: Column | None) -> DataFrame:
     """``scan_id`` and ``n_pages`` of successful scans that ended before ``until`` and have pages not yet applied."""
     ended = scan_log.filter(F.col("ok") if until is None else F.col("ok") & (F.col("finished_at") < until))
-    held = staged.join(ended.select("scan_id"), "scan_id", "left_semi").groupBy("scan_id").agg(F.count("*").alias("n_pages"))
+    landed = staged.select("scan_id", "start_index").distinct().join(ended.select("scan_id"), "scan_id", "left_semi")
+    held = landed.groupBy("scan_id").agg(F.count("*").alias("n_pages"))
     return held.join(log.select("scan_id", "n_pages"), ["scan_id", "n_pages"], "left_anti")
 
 
@@ -160,7 +143,7 @@ def _apply_ready(spark: SparkSession, state_dir: str, batch_id: int, page_schema
     log = log.filter(F.col("batch") < batch_id)
     overdue = _overdue(scan_log, staged, log, until).persist()
     looked_at = overdue.select("scan_id") if touched is None else overdue.select("scan_id").union(touched).distinct()
-    scan_pages = staged.join(looked_at, "scan_id", "left_semi").drop("batch")
+    scan_pages = lookup_join(staged, looked_at, ["scan_id"], "left_semi", salt_cols=["scan_id", "start_index"]).drop("batch")
     summary = page_summary(scan_pages).persist()
     # A scan applied without its whole chain is applied again once more of its pages land.
     whole = whole_scans(scan_log, summary).join(log.filter("whole").select("scan_id"), "scan_id", "left_anti")
@@ -170,11 +153,12 @@ def _apply_ready(spark: SparkSession, state_dir: str, batch_id: int, page_schema
     try:
         if ready.isEmpty():
             return
-        previous = _previous_cache(spark, state_dir, batch_id, item_cache)
+        last = _last_version(spark, state_dir, batch_id)
+        previous = _starting_cache(item_cache) if last is None else last
         pages = LandedPagesFromSummary(summary, scan_pages)
         cutoffs_before = log.filter(F.col("cutoff").isNotNull()).select("server", "item_type", "cutoff")
         new_cache, cutoffs = apply_whole_scans(previous, pages, scan_log, ready.select("scan_id"), cutoffs_before)
-        new_cache.write.mode("overwrite").parquet(f"{state_dir}/cache/v={batch_id:012d}")
+        new_cache.write.mode("overwrite").parquet(f"{state_dir}/cache/v={batch_id:012d}", compression="zstd")
         counted = summary.groupBy("scan_id").agg(F.count("*").alias("n_pages"))
         entries = (ready.join(counted, "scan_id").join(cutoffs, "scan_id", "left")
                    .select(*[f.name for f in LOG_SCHEMA.fields]))
@@ -201,8 +185,7 @@ def start_cache_stream(spark: SparkSession, source: str, page_schema: T.StructTy
     scan_log = scan_log.persist()
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates(["scan_id", "start_index"]).write.mode("overwrite").parquet(
-            f"{state_dir}/staged/batch={batch_id:012d}")
+        batch.write.mode("overwrite").parquet(f"{state_dir}/staged/batch={batch_id:012d}", compression="zstd")
         newest = batch.agg(F.max("fetched_at")).first()[0]
         until = F.lit(newest).cast("timestamp") - F.expr(f"interval {patience}")
         _apply_ready(spark, state_dir, batch_id, page_schema, scan_log, item_cache, batch.select("scan_id").distinct(),
@@ -228,19 +211,24 @@ def apply_unfinished_scans(spark: SparkSession, page_schema: T.StructType, scan_
             _apply_ready(spark, state_dir, last + 1, page_schema, scan_log, item_cache, None, None, on_version)
 
 
-def _previous_cache(spark: SparkSession, state_dir: str, batch_id: int, item_cache: DataFrame) -> DataFrame:
-    """The newest cache version written before ``batch_id``, else the starting cache."""
+def _last_version(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
+    """The newest cache version written before ``batch_id``, if there is one."""
     if path_exists(spark, f"{state_dir}/cache"):
         versions = spark.read.parquet(f"{state_dir}/cache")
         before = versions.filter(F.col("v") < batch_id)
         latest = before.agg(F.max("v")).first()[0]
         if latest is not None:
             return spark.read.parquet(f"{state_dir}/cache/v={latest:012d}")
-    base = distinct_items(item_cache).select(*ITEM_COLUMNS)
-    return base.withColumn("_src_started", F.lit(None).cast("timestamp")).withColumn(
-        "_src_scan", F.lit(None).cast("bigint"))
+    return None
+
+
+def _starting_cache(item_cache: DataFrame) -> DataFrame:
+    """The cache that the stream starts from, as exported: rows may be repeated."""
+    return item_cache.select(*ITEM_COLUMNS, F.lit(None).cast("timestamp").alias("_src_started"),
+                             F.lit(None).cast("bigint").alias("_src_scan"))
 
 
 def current_cache(spark: SparkSession, state_dir: str, item_cache: DataFrame) -> DataFrame:
     """The newest cache version in public columns."""
-    return _previous_cache(spark, state_dir, 1 << 62, item_cache).select(*ITEM_COLUMNS)
+    last = _last_version(spark, state_dir, 1 << 62)
+    return (distinct_items(item_cache) if last is None else last).select(*ITEM_COLUMNS)

@@ -26,10 +26,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from playsync.operators.cursors import next_scans, scan_settings
-from playsync.operators.delivery import latest_cycle_scans, update_requests
+from playsync.operators.delivery import latest_cycle_scans, request_rows
 from playsync.operators.joins import lookup_join
-from playsync.operators.reconcile import plan_updates
+from playsync.operators.reconcile import plan_from_keyed, playback_copies
 from playsync.plans.cycle import cycle_targets
+from playsync.sources.users import attach_user_ids
 from playsync.streaming.cache import LOG_SCHEMA, start_cache_stream
 from playsync.streaming.common import landed_stream, path_exists
 from playsync.streaming.triggers import trigger_decisions
@@ -71,20 +72,17 @@ def plan_on_version(spark: SparkSession, scan_log: DataFrame, sync_cursors: Data
 
     def on_version(cache: DataFrame, applied: DataFrame, batch_id: int) -> None:
         scans = scan_log.join(applied, "scan_id", "left_semi")
-        accounts = scans.select("account_id").distinct()
-        plan = plan_updates(cache.join(accounts, "account_id", "left_semi"), unique=True)
-        plan = lookup_join(plan, targets, ["server"], "left_semi", salt_cols=ITEM_KEY)
         log = _read_or_empty(spark, f"{state_dir}/cache_state/log", T.StructType(LOG_SCHEMA.fields + [T.StructField("batch", T.LongType())]))
         waiting = latest.join(log.filter(F.col("batch") <= batch_id), "scan_id", "left_anti")
-        plan = lookup_join(plan, waiting.select("account_id", "item_type").distinct(), ["account_id", "item_type"],
-                           "left_anti", salt_cols=ITEM_KEY)
-        requests = update_requests(plan, users).join(
-            plan.select(*ITEM_KEY, "watched_date"), ITEM_KEY)
+        touched = lookup_join(cache, scans.select("account_id").distinct(), ["account_id"], "left_semi", salt_cols=ITEM_KEY)
+        copies = playback_copies(lookup_join(touched, waiting.select("account_id", "item_type").distinct(),
+                                             ["account_id", "item_type"], "left_anti", salt_cols=ITEM_KEY))
+        plan = plan_from_keyed(copies, unique=True, targets=lookup_join(copies, targets, ["server"], "left_semi", salt_cols=ITEM_KEY))
         emitted = _read_or_empty(spark, f"{state_dir}/outbox", T.StructType(REQUEST_SCHEMA.fields + [T.StructField("batch", T.LongType())]))
         emitted = emitted.filter(F.col("batch") < batch_id).select(*ITEM_KEY, "watched_date")
-        fresh = requests.join(emitted, ITEM_KEY + ["watched_date"], "left_anti")
-        fresh.select(*[f.name for f in REQUEST_SCHEMA.fields]).write.mode("overwrite").parquet(
-            f"{state_dir}/outbox/batch={batch_id:012d}")
+        fresh = attach_user_ids(plan.join(emitted, ITEM_KEY + ["watched_date"], "left_anti"), users)
+        request_rows(fresh, "watched_date").select(*[f.name for f in REQUEST_SCHEMA.fields]).write.mode("overwrite").parquet(
+            f"{state_dir}/outbox/batch={batch_id:012d}", compression="zstd")
         pushed = (spark.read.parquet(f"{state_dir}/outbox/batch={batch_id:012d}")
                   .groupBy("server", "item_type").agg((F.min("watched_date") - 1).alias("_pushed")))
         earned = scans.groupBy("server", "item_type").agg(F.max(F.unix_seconds("started_at")).alias("_start"))

@@ -11,6 +11,7 @@ from playsync.operators.delivery import changelog_entries
 from playsync.operators.stats import call_stats
 from playsync.operators.throttle import throttle_triggers
 from playsync.plans import jobs
+from playsync.sources.pages import landed
 from playsync.streaming import cache as cache_stream
 from playsync.streaming import changelog, counters, triggers
 from playsync.streaming.common import run_until_drained
@@ -93,6 +94,17 @@ def test_cache_stream_equals_refresh_with_split_scans_and_restart(spark):
     assert rows_of(got.collect()) == rows_of(expected.collect())
 
 
+def test_a_new_cache_version_reads_each_cached_row_once(spark, capsys):
+    root = str(data_root() / "sf0.001")
+    pages, scan_log, items = (read_table(spark, root, name) for name in ("catalog_pages", "scan_log", "item_cache"))
+    cache = items.selectExpr("*", "cast(null as timestamp) _src_started", "cast(null as long) _src_scan")
+    none = spark.createDataFrame([], "server string, item_type string, cutoff long")
+    new, _ = cache_stream.apply_whole_scans(cache, landed(pages), scan_log, scan_log.select("scan_id"), none)
+    capsys.readouterr()
+    new.explain()
+    assert capsys.readouterr().out.count("item_cache.parquet") == 1
+
+
 def test_changelog_stream_with_redelivery_bound_equals_batch(spark):
     calls = read_table(spark, root(), "call_log")
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
