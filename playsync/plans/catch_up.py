@@ -2,15 +2,17 @@
 
 The store (:mod:`playsync.plans.store`) holds:
 
-* ``item_cache``: the cache; its part that can still change is ``moving``;
+* ``item_cache``: the cache; ``open`` are its parts with rows that may be written to;
+* ``moving``: the copies of all titles that may still need writes;
 * ``sync_cursors``: the cursor of every server and type;
 * ``changelog``: every accepted write with the cycle that made it, appended to;
 * ``lanes``: servers and item types that may be written to;
 * ``scans``: the landed scans that were taken into the cache.
 
-Accounts never affect each other, so a cycle plans only the accounts that the last
-one changed.  The others move to a settled part, which is not read or written
-again until new scans land.
+Titles never affect each other, so a cycle plans only the titles that the last one
+changed, and carries nothing of them but keys and playback state.  Most of the
+cache only donates: those rows stand in a part that is not written again until new
+scans land.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ from playsync.operators.cache import refresh_item_cache
 from playsync.operators.cursors import distinct_cursors, upsert_cursors
 from playsync.operators.delivery import failed_scan_types, request_rows
 from playsync.operators.joins import lookup_join, release_lookups
-from playsync.operators.reconcile import apply_plan, plan_updates
+from playsync.operators.matching import TITLE_KEY
+from playsync.operators.reconcile import apply_plan, plan_from_keyed, playback_copies
 from playsync.plans.cycle import CycleInputs, cycle_targets
 from playsync.plans.store import TableStore, Version
 from playsync.sources.pages import landed, raw_pages
@@ -62,8 +65,12 @@ def take_in_scans(store: TableStore, inputs: CycleInputs) -> Version:
     cache = store.read(now, "item_cache") if now.number else inputs.item_cache
     pages = landed(raw_pages(inputs.catalog_pages).join(new.select("scan_id"), "scan_id", "left_semi") if now.number
                    else inputs.catalog_pages)
-    refreshed = store.write("item_cache", refresh_item_cache(cache, pages, new))
-    parts = {"item_cache": [refreshed], "moving": [refreshed], "lanes": [store.write("lanes", writable_lanes(inputs))],
+    lanes = store.write("lanes", writable_lanes(inputs))
+    writable = store.spark.read.parquet(lanes).select(*LANE, F.lit(True).alias("_lane")).distinct()
+    refreshed = lookup_join(refresh_item_cache(cache, pages, new), writable, LANE, "left", salt_cols=ITEM_KEY)
+    part = store.write("item_cache", refreshed.withColumn("open", F.coalesce("_lane", F.lit(False))).drop("_lane"), "open")
+    opened, closed = ([p] if path_exists(store.spark, p) else [] for p in (f"{part}/open=true", f"{part}/open=false"))
+    parts = {"item_cache": opened + closed, "open": opened, "moving": opened and opened + closed, "lanes": [lanes],
              "scans": now.parts.get("scans", []) + [store.write("scans", new.select("scan_id"))]}
     if not now.number:
         parts["sync_cursors"] = [store.write("sync_cursors", distinct_cursors(inputs.sync_cursors))]
@@ -81,26 +88,30 @@ def cursors_after_writes(lanes: DataFrame, writes: DataFrame, now: int) -> DataF
 
 
 def next_cycle(store: TableStore, before: Version, now: int) -> Version:
-    """One cycle over the accounts that may still need writes; every write counts as accepted.
+    """One cycle over the titles that may still need writes; every write counts as accepted.
 
     The new cache, cursors and changelog rows become current together.
     """
     cycle_no = len(before.parts.get("changelog", [])) + 1
-    cache, lanes = store.read(before, "moving"), store.read(before, "lanes")
-    plan = lookup_join(plan_updates(cache, unique=True), lanes.select(*LANE, "user_id"), LANE, "inner", salt_cols=ITEM_KEY)
+    moving, lanes = store.read(before, "moving"), store.read(before, "lanes")
+    written = lanes.select("account_id", "item_type").distinct()
+    copies = playback_copies(lookup_join(moving, written, ["account_id", "item_type"], "left_semi", salt_cols=ITEM_KEY))
+    targets = lookup_join(copies, lanes.select(*LANE).distinct(), LANE, "left_semi", salt_cols=ITEM_KEY)
+    plan = lookup_join(plan_from_keyed(copies, unique=True, targets=targets), lanes.select(*LANE, "user_id"), LANE, "inner",
+                       salt_cols=ITEM_KEY)
     log = store.write("changelog", plan.withColumn("cycle_no", F.lit(cycle_no)))
     writes = store.spark.read.parquet(log)
-    accounts = writes.select("account_id").distinct().withColumn("_moved", F.lit(True))
-    after = lookup_join(apply_plan(cache, writes), accounts, ["account_id"], "left", salt_cols=ITEM_KEY)
-    part = store.write("item_cache", after.withColumn("moving", F.coalesce("_moved", F.lit(False))).drop("_moved"), "moving")
-    moving, settled = ([p] if path_exists(store.spark, p) else [] for p in (f"{part}/moving=true", f"{part}/moving=false"))
     # Lanes of accounts that this cycle did not look at keep their cursors.
-    seen = lanes.join(cache.select("account_id").distinct(), "account_id", "left_semi")
+    seen = lanes.join(moving.select("account_id").distinct(), "account_id", "left_semi")
     cursors = store.write("sync_cursors", upsert_cursors(store.read(before, "sync_cursors"), cursors_after_writes(seen, writes, now)))
-    others = [p for p in before.parts["item_cache"] if p not in before.parts["moving"]]
+    parts = {"moving": [], "sync_cursors": [cursors], "changelog": before.parts.get("changelog", []) + [log]}
+    if not writes.isEmpty():
+        changed = copies.join(writes.select(*TITLE_KEY).distinct(), TITLE_KEY, "left_semi")
+        parts["moving"] = [store.write("moving", apply_plan(changed, writes))]
+        parts["open"] = [store.write("item_cache", apply_plan(store.read(before, "open"), writes))]
+        parts["item_cache"] = parts["open"] + [p for p in before.parts["item_cache"] if p not in before.parts["open"]]
     release_lookups()
-    return store.commit(before, item_cache=others + settled + moving, moving=moving, sync_cursors=[cursors],
-                        changelog=before.parts.get("changelog", []) + [log])
+    return store.commit(before, **parts)
 
 
 def catch_up_cycles(store: TableStore, inputs: CycleInputs, now: int, most_cycles: int | None = None) -> DataFrame | None:

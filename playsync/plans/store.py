@@ -52,7 +52,7 @@ class TableStore:
         """Write a new part and return its folder; with ``split_by`` it has one folder for each value."""
         part = f"{self.folder}/{name}/{uuid.uuid4().hex}"
         writer = rows.write.partitionBy(split_by) if split_by else rows.write
-        writer.parquet(part)
+        writer.parquet(part, compression="zstd")
         return part
 
     def read(self, version: Version, name: str) -> DataFrame:

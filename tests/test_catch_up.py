@@ -123,3 +123,16 @@ def test_scans_that_land_later_are_taken_in_once(spark, inputs, finished):
     rows = catch_up.catch_up_cycles(store, inputs, NOW).collect()
     assert sorted(tuple(r)[1:4] for r in rows) == sorted(tuple(r)[1:4] for r in finished[1])
     assert store.read(store.current(), "scans").count() == inputs.scan_log.count()
+
+
+def test_a_cycle_rewrites_only_rows_that_may_be_written_to(spark, inputs):
+    store = new_store(spark)
+    before = catch_up.take_in_scans(store, inputs)
+    after = catch_up.next_cycle(store, before, NOW)
+    kept = [part for part in after.parts["item_cache"] if part in before.parts["item_cache"]]
+    lanes = {(r.server, r.item_type) for r in store.read(before, "lanes").collect()}
+    donors = {(r.server, r.item_type) for r in spark.read.parquet(*kept).collect()}
+    assert donors and not donors & lanes
+    title = ["account_id", "item_type", "match_key"]
+    written = store.read(after, "changelog").select(*title).distinct()
+    assert sorted(store.read(after, "moving").select(*title).distinct().collect()) == sorted(written.collect())
